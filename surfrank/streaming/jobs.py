@@ -25,8 +25,17 @@ from surfrank.session import path_exists, scratch_folder
 LATE_AFTER_SECONDS = 7 * 24 * 3600
 
 
+def landed_dump(tables_dir: str) -> str:
+    """Stream path of the landed ``dump_lines`` table.
+
+    File streams watch folders or globs, not single files; the one-character
+    class matches exactly ``dump_lines.parquet``, whether a file or a folder.
+    """
+    return f"{tables_dir.rstrip('/')}/dump_lines.parque[t]"
+
+
 def dump_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet dump lines at ``path`` (a file, folder or glob)."""
+    """Stream the Parquet dump lines at ``path`` (a folder or glob)."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -104,7 +113,7 @@ class GraphLogs:
 def _run_graph_logs(spark: SparkSession, tables_dir: str) -> tuple[GraphLogs, str]:
     folder = scratch_folder(spark, "stream-graph")
     logs = GraphLogs(folder)
-    run_until_caught_up(dump_stream(spark, f"{tables_dir.rstrip('/')}/dump_lines.parquet"), logs.handler, f"{folder}/_checkpoint")
+    run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), logs.handler, f"{folder}/_checkpoint")
     return logs, folder
 
 
@@ -155,7 +164,7 @@ def stream_current_pages_query(spark: SparkSession, tables_dir: str) -> DataFram
         # Keep only the batch's best line per title; the view takes the best over batches.
         append_batch(V.merge_current_pages(None, revs), log, batch_id)
 
-    run_until_caught_up(dump_stream(spark, f"{tables_dir.rstrip('/')}/dump_lines.parquet"), handler, f"{folder}/_checkpoint")
+    run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), handler, f"{folder}/_checkpoint")
     cands = spark.read.parquet(log).drop("batch_id")
     merged = V.merge_current_pages(None, cands.withColumnRenamed("title", "page"))
     return merged.select("title", "line_id", "page_id", "revised_at", "outlinks")
@@ -174,7 +183,7 @@ def stream_validate_page_dump_query(spark: SparkSession, tables_dir: str) -> Dat
         append_batch(kept.drop("page"), f"{folder}/clean", batch_id)
         append_batch(rejected.select("line_id", "reason", "value"), f"{folder}/quarantine", batch_id)
 
-    run_until_caught_up(dump_stream(spark, f"{tables_dir.rstrip('/')}/dump_lines.parquet"), handler, f"{folder}/_checkpoint")
+    run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), handler, f"{folder}/_checkpoint")
     return spark.read.parquet(f"{folder}/judged").drop("batch_id")
 
 
@@ -214,7 +223,7 @@ def stream_revisions_per_hour_query(spark: SparkSession, tables_dir: str) -> Dat
         append_batch(new_pairs, f"{folder}/pairs", batch_id)
         append_batch(rows.filter("late").select("line_id", "page", "revised_at", "loaded_at", "value"), f"{folder}/late", batch_id)
 
-    run_until_caught_up(dump_stream(spark, f"{tables_dir.rstrip('/')}/dump_lines.parquet"), handler, f"{folder}/_checkpoint")
+    run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), handler, f"{folder}/_checkpoint")
     counts = read_log(spark, f"{folder}/counts", "window_start timestamp, on_time_lines long, late_lines long, batch_id long")
     pairs = read_log(spark, f"{folder}/pairs", "window_start timestamp, page string, batch_id long")
     c = counts.groupBy("window_start").agg(F.sum("on_time_lines").alias("on_time_lines"), F.sum("late_lines").alias("late_lines"))
@@ -248,7 +257,7 @@ def stream_rank_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
             mode="overwrite",
         )
 
-    run_until_caught_up(dump_stream(spark, f"{tables_dir.rstrip('/')}/dump_lines.parquet"), handler, f"{folder}/_checkpoint")
+    run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), handler, f"{folder}/_checkpoint")
     published = spark.read.parquet(f"{folder}/rankings")
     newest = published.agg(F.max("batch_id")).first()[0]
     return published.filter(F.col("batch_id") == newest).select("rank", "page")
