@@ -349,3 +349,18 @@ def compare_rankings_query(spark, tables_dir):
     published = RK.read_ranking(table(spark, tables_dir, "ranking_lines"))
     return R.compare_rankings(table(spark, tables_dir, "rank_runs"), published)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating the result of each query that SQL can express.
+
+    The files in ``sql/`` are named after the query they check and read the
+    landed tables as views of the same names.
+    """
+    from pathlib import Path
+
+    folder = Path(__file__).with_name("sql")
+    return {p.stem: p.read_text() for p in sorted(folder.glob("*.sql"))}
