@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from surfrank.operators.order import with_positions
 from surfrank.sources.ranking import ranking_order
 
-EMPTY_LINKS = F.array().cast("array<string>")
+def empty_links():
+    """An empty, typed outlink list."""
+    return F.array().cast("array<string>")
 
 
 def init_ranks(titles: DataFrame, edges: DataFrame, initial_rank: float = 0.15) -> DataFrame:
@@ -69,7 +71,7 @@ def attach_inbound(state: DataFrame, sums: DataFrame, keys: list[str]) -> DataFr
         "page",
         F.coalesce("inbound", F.lit(0.0)).alias("inbound"),
         F.coalesce("rank", "inbound").alias("prev_rank"),
-        F.coalesce("outlinks", EMPTY_LINKS).alias("outlinks"),
+        F.coalesce("outlinks", empty_links()).alias("outlinks"),
     )
 
 

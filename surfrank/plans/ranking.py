@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surfrank.operators.graph import LinkGraph, build_graph
-from surfrank.operators.state import EMPTY_LINKS
+from surfrank.operators.state import empty_links
 from surfrank.plans.engine import RankParams, RankResult, iterate
 from surfrank.sources.ranking import ranking_order
 
@@ -67,7 +67,7 @@ def pagerank_table(graph: LinkGraph, result: RankResult) -> DataFrame:
         "page",
         "rank",
         "prev_rank",
-        F.coalesce("outlinks", EMPTY_LINKS).alias("outlinks"),
+        F.coalesce("outlinks", empty_links()).alias("outlinks"),
         F.lit(steps).cast("int").alias("steps"),
         F.lit(conv).alias("converged"),
     )
