@@ -27,7 +27,7 @@ UNIT = float(1 << 53)
 
 def _uniform(*cols) -> F.Column:
     """Deterministic uniform number in [0, 1) from the given columns."""
-    return (F.xxhash64(*cols) & F.lit((1 << 53) - 1)) / F.lit(UNIT)
+    return F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(UNIT)
 
 
 def random_walk_ranks(
