@@ -152,3 +152,12 @@ def _sample_ends(ranked: DataFrame) -> DataFrame:
         .select("s", "place")
     )
     return whole.unionByName(rows).groupBy("s").agg(F.max("place").alias("last"))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5, max_copies: int = 2) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, with the columns of ``docs``."""
+    packed = docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    mixed = mix_sources(packed, weights, budget, max_copies)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select(
+        *[F.col(f"row.`{c}`").alias(c) for c in docs.columns]
+    )

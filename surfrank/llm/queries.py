@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surfrank.llm.decontaminate import contamination
+from surfrank.llm.html_text import extract_main_text
+from surfrank.llm.language_model import score_language
 from surfrank.llm.mixing import mix_sources
+from surfrank.llm.near_duplicates import near_duplicate_groups
+from surfrank.llm.nearest import top_k
+from surfrank.llm.packing import pack_documents
+from surfrank.llm.personal_data import KINDS, find_personal_data, learn_personal_data
+from surfrank.llm.quality import is_held_out, learn_quality, score_quality
 from surfrank.llm.sharding import shard_by_bytes
 
 N_SHARDS = 40
@@ -43,3 +50,45 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's near-duplicate group and whether it stays as its one member."""
+    return near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score; ids held out of training are marked."""
+    docs = _table(spark, tables_dir, "documents")
+    net = learn_quality(docs, _table(spark, tables_dir, "labels"))
+    return score_quality(docs.select("doc_id", "text"), net).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and where it stands."""
+    docs = _table(spark, tables_dir, "documents")
+    found = find_personal_data(docs, learn_personal_data(docs))
+    counts = [F.regexp_count("spans", F.lit(rf"\b{kind}:")).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    return top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed matrices of byte ids, 2048 per row."""
+    return pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a recurrent language model and a unigram base."""
+    return score_language(_table(spark, tables_dir, "documents"))

@@ -98,18 +98,17 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     """
     h = words.hash
     rolled = np.zeros(len(h), np.uint64)
+    sizes = np.diff(words.first)
+    whole = []
     for k in range(width):
-        rolled[: len(h) - k] = mix64(rolled[: len(h) - k] + h[k:] + np.uint64(k + 1))
+        left = max(0, len(h) - k)
+        rolled[:left] = mix64(rolled[:left] + h[k:] + np.uint64(k + 1))
+        whole.append(rolled.copy() if (sizes == k + 1).any() else rolled)
     out = []
-    for a, b in zip(words.first[:-1], words.first[1:]):
-        n = b - a
+    for a, n in zip(words.first[:-1].tolist(), sizes.tolist()):
         if n >= width:
-            out.append(np.unique(rolled[a : b - width + 1]))
-        elif n:
-            whole = np.uint64(n)
-            for x in h[a:b]:
-                whole = mix64(np.atleast_1d(whole * np.uint64(31) + x))[0]
-            out.append(np.array([whole], np.uint64))
+            found = np.sort(rolled[a : a + n - width + 1])
+            out.append(found[np.r_[True, found[1:] != found[:-1]]])
         else:
-            out.append(np.empty(0, np.uint64))
+            out.append(whole[n - 1][a : a + 1] if n else rolled[:0])
     return out
