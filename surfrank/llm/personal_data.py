@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Kinds with a fixed shape and check, then the looser ones that only the classifier can add.
 KINDS = ("email", "ip", "card", "phone")
+LOOSE_KINDS = {"email": "spelled_email", "phone": "local_phone"}
 
 EMAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 EMAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -198,15 +200,17 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Spans of personal data in each whole text.
 
     Matches that pass their kind's check always count.  Looser shapes are added
-    where the trained classifier accepts their votes; matches that fail the
-    check only serve it as evidence.  Returns ``doc_id``, ``base`` (checked matches)
+    as ``spelled_email`` and ``local_phone`` where the trained classifier
+    accepts their votes; matches that fail the check only serve it as evidence.  Returns ``doc_id``, ``base`` (checked matches)
     and ``spans`` (all), as ``kind:start:end`` joined by commas in order of
     start and kind; offsets are code points, the end exclusive.  Null and empty
     texts have none.
     """
 
+    order = [*KINDS, *LOOSE_KINDS.values()]
+
     def label(spans: list[Span]) -> str:
-        return ",".join(f"{s.kind}:{s.start}:{s.end}" for s in spans)
+        return ",".join(f"{s.kind}:{s.start}:{s.end}" for s in sorted(spans, key=lambda s: (s.start, order.index(s.kind))))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,9 +218,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 strict, others = candidates(text)
-                added = [s for s, check in others if check == 0 and model.accepts(s.kind, votes(text, s, check))]
+                added = [s._replace(kind=LOOSE_KINDS[s.kind]) for s, check in others if check == 0 and model.accepts(s.kind, votes(text, s, check))]
                 base.append(label(strict))
-                every.append(label(sorted(strict + added, key=lambda s: (s.start, KINDS.index(s.kind)))))
+                every.append(label(strict + added))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(base, pa.string()), pa.array(every, pa.string())], names=["doc_id", "base", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, base string, spans string")

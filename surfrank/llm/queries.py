@@ -70,7 +70,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in each document: counts by kind, and where it stands."""
     docs = _table(spark, tables_dir, "documents")
     found = find_personal_data(docs, learn_personal_data(docs))
-    counts = [F.regexp_count("spans", F.lit(rf"\b{kind}:")).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
 
 
