@@ -26,7 +26,7 @@ TIMESTAMP_PATTERN = r"(?s)<timestamp>(.*?)</timestamp>"
 ID_PATTERN = r"(?s)<id>(.*?)</id>"
 # A decimal number as a rank field may print it: optional sign, digits with an
 # optional fraction, optional exponent.  NaN and Infinity do not qualify.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Characters that cannot be stored in one field of a tab-separated text line.
 UNSAFE_TEXT_PATTERN = r"[\t\r\n]"
 

@@ -98,7 +98,10 @@ def node_degrees(titles: DataFrame, edges: DataFrame) -> DataFrame:
 
 def in_degree(titles: DataFrame, edges: DataFrame) -> DataFrame:
     """``(page, has_page, in_degree)``: distinct linking pages per node."""
-    return node_degrees(titles, edges).select("page", "has_page", "in_degree")
+    rows = titles.select("page", F.lit(1).alias("t"), F.lit(0).alias("i")).unionByName(
+        edges.select(F.col("dst").alias("page"), F.lit(0).alias("t"), F.lit(1).alias("i"))
+    )
+    return rows.groupBy("page").agg((F.max("t") == 1).alias("has_page"), F.sum("i").cast("long").alias("in_degree"))
 
 
 def degree_distribution(titles: DataFrame, edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from surfrank.operators.graph import LinkGraph, node_degrees
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
-def approx_distinct_targets(graph: LinkGraph, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_targets(graph: LinkGraph, rsd: float = 0.004) -> DataFrame:
     """Estimated distinct titles, link targets and nodes, in one pass.
 
     HyperLogLog++ sketches are merged map-side; no distinct or dedupe shuffle

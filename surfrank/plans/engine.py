@@ -135,13 +135,10 @@ class TableStore:
     def save(self, df: DataFrame, name: str, by: list[str]) -> DataFrame:
         table = f"surfrank_{self.tag}_{name}"
         path = f"{self.folder}/{name}"
-        (
-            df.write.format("parquet")
-            .bucketBy(self.buckets, *by)
-            .option("path", path)
-            .mode("errorifexists")
-            .saveAsTable(table)
-        )
+        writer = df.write.format("parquet")
+        if by:
+            writer = writer.bucketBy(self.buckets, *by)
+        writer.option("path", path).mode("errorifexists").saveAsTable(table)
         self.tables[name] = table
         return self.spark.table(table)
 
@@ -202,21 +199,27 @@ def iterate(
     d = float(params.damping)
     base = float(params.base)
 
-    # Edge table, bucketed by source.  The write runs the upstream extraction once.
-    edge_table = store.save(edges.select(*keys, "src", "dst", F.col("mult").cast("long")), "edges", [*keys, "src"])
+    # The first write runs the upstream extraction once and shows which sources are hubs.
+    edge_table = store.save(edges.select(*keys, "src", "dst", F.col("mult").cast("long")), "edges", [])
     total_edges = edge_table.count()
     threshold = hot_source_edges or max(10_000, math.ceil(total_edges / (4 * buckets)))
     degree = edge_table.groupBy(*keys, "src").agg(F.sum("mult").alias("out_degree"), F.count("*").alias("fan"))
     hot = degree.filter(F.col("fan") > threshold).select(*keys, F.col("src").alias("page"), F.lit(True).alias("is_hot"))
+    hot = store.save(hot, "hubs", [])
     hot_count = hot.count()
-    if hot_count > MAX_BROADCAST_KEYS:
-        raise ValueError(f"{hot_count} hot sources exceed the broadcast bound; raise hot_source_edges")
+
+    def send(hubs: DataFrame) -> DataFrame:
+        """Broadcast a table of hubs while it is small; Spark joins larger ones by itself."""
+        return F.broadcast(hubs) if hot_count <= MAX_BROADCAST_KEYS else hubs
+
+    # Partitioning by the bucket columns first gives each bucket one file.
+    edges_normal, edges_hot = edge_table, None
     if hot_count:
-        hot_src = F.broadcast(hot.select(*keys, F.col("page").alias("src")))
-        edges_normal = store.save(edge_table.join(hot_src, [*keys, "src"], "left_anti"), "edges_normal", [*keys, "src"])
-        edges_hot = store.save(edge_table.join(hot_src, [*keys, "src"], "left_semi"), "edges_hot", [*keys, "dst"])
-    else:
-        edges_normal, edges_hot = edge_table, None
+        hot_src = send(hot.select(*keys, F.col("page").alias("src")))
+        edges_normal = edge_table.join(hot_src, [*keys, "src"], "left_anti")
+        edges_hot = edge_table.join(hot_src, [*keys, "src"], "left_semi").repartition(buckets, *keys, "dst")
+        edges_hot = store.save(edges_hot, "edges_hot", [*keys, "dst"])
+    edges_normal = store.save(edges_normal.repartition(buckets, *keys, "src"), "edges_normal", [*keys, "src"])
 
     # Node table: starting rows, sources and targets, one row per page.
     nulls = [F.lit(None).cast("double").alias("rank"), F.lit(None).cast("double").alias("prev_rank")]
@@ -232,7 +235,7 @@ def iterate(
         F.max("out_degree").alias("out_degree"),
     )
     if hot_count:
-        nodes = nodes.join(F.broadcast(hot), [*keys, "page"], "left")
+        nodes = nodes.join(send(hot), [*keys, "page"], "left")
     else:
         nodes = nodes.withColumn("is_hot", F.lit(None).cast("boolean"))
     nodes = nodes.withColumn("is_hot", F.coalesce("is_hot", F.lit(False)))
@@ -247,6 +250,7 @@ def iterate(
     state_cols = [*keys, "page", "step", "rank", "prev_rank", "out_degree", "in_start", "is_hot"]
     state = store.save(nodes.select(*state_cols), "step0", [*keys, "page"])
     state_name = "step0"
+    store.drop("edges")
 
     if params.normalized:
         sizes = _metrics(state, keys)
@@ -281,11 +285,14 @@ def iterate(
             done[k] = current[k]
             converged[k] = False
             final_tables.setdefault(state_name, []).append(k)
+    seed_name = state_name
 
     while active:
         flt = _key_filter(keys, active)
         prev = state if flt is None else state.filter(flt)
         first = {k: current[k] == 0 and not params.normalized for k in active}
+        # Link targets join at the first step that runs, also when a saved run goes on.
+        joining = {k: current[k] == starts[k] and not params.normalized for k in active}
         extra, bases = {}, {}
         for k in active:
             n_k = n_fixed.get(k)
@@ -303,7 +310,9 @@ def iterate(
             *keys, "dst", (F.col("unit") * F.col("mult")).alias("share")
         )
         if edges_hot is not None:
-            hot_senders = F.broadcast(senders.join(F.broadcast(hot.select(*keys, F.col("page").alias("src"))), [*keys, "src"], "left_semi"))
+            hot_senders = send(
+                prev.filter("is_hot").select(*keys, F.col("page").alias("src"), (F.col("rank") / F.col("out_degree")).alias("unit"))
+            )
             shares = shares.unionByName(
                 edges_hot.join(hot_senders, [*keys, "src"]).select(*keys, "dst", (F.col("unit") * F.col("mult")).alias("share"))
             )
@@ -313,20 +322,20 @@ def iterate(
         if keys:
             scal = F.broadcast(
                 keyed_frame(
-                    spark, keys, {k: (extra[k], bases[k], first[k]) for k in active},
-                    [("extra", T.DoubleType()), ("base", T.DoubleType()), ("first", T.BooleanType())],
+                    spark, keys, {k: (extra[k], bases[k], joining[k]) for k in active},
+                    [("extra", T.DoubleType()), ("base", T.DoubleType()), ("joining", T.BooleanType())],
                 )
             )
             joined = joined.join(scal, list(keys))
-            extra_c, base_c, first_c = F.col("extra"), F.col("base"), F.col("first")
+            extra_c, base_c, joining_c = F.col("extra"), F.col("base"), F.col("joining")
         else:
-            extra_c, base_c, first_c = F.lit(extra[()]), F.lit(bases[()]), F.lit(first[()])
+            extra_c, base_c, joining_c = F.lit(extra[()]), F.lit(bases[()]), F.lit(joining[()])
         new_state = joined.select(
             *keys,
             "page",
             (F.col("step") + 1).cast("int").alias("step"),
             (base_c + F.lit(d) * inflow + extra_c).alias("rank"),
-            F.when(first_c & ~F.col("in_start"), inflow).otherwise(F.col("rank")).alias("prev_rank"),
+            F.when(joining_c & ~F.col("in_start"), inflow).otherwise(F.col("rank")).alias("prev_rank"),
             "out_degree",
             "in_start",
             "is_hot",
@@ -373,6 +382,8 @@ def iterate(
     finals = []
     for name, ks in final_tables.items():
         df = store.spark.table(store.tables[name])
+        if name == seed_name:  # no step ran, so no link target has joined
+            df = df.filter("in_start")
         flt = _key_filter(keys, ks)
         finals.append(df if flt is None else df.filter(flt))
     final = finals[0]

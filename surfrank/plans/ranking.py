@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surfrank.operators.graph import LinkGraph, build_graph
+from surfrank.operators.graph import LinkGraph, build_graph, node_set
 from surfrank.operators.state import empty_links
 from surfrank.plans.engine import RankParams, RankResult, iterate
 from surfrank.sources.ranking import ranking_order
@@ -151,29 +151,36 @@ def textbook_pagerank(
 
     Solves ``p = (1 - d)/N + d * (M p + D/N)`` by power iteration over every
     node of the graph (titles and link targets), stopping once the L1 change
-    of a step is at most ``tolerance``.
+    of a step is at most ``tolerance``.  Raises if that takes more than
+    ``max_iterations`` steps instead of returning unfinished ranks.
     """
     _, edges = seed_inputs(graph)
     nodes = graph.titles.select("page").unionByName(graph.edges.select(F.col("dst").alias("page"))).distinct()
     start = nodes.select("page", F.lit(0.0).alias("rank"), F.lit(0.0).alias("prev_rank"))
     params = RankParams(damping=damping, tolerance=tolerance, normalized=True)
-    return iterate(start, edges, {(): (0, max_iterations)}, params=params, purpose="textbook")
+    result = iterate(start, edges, {(): (0, max_iterations)}, params=params, purpose="textbook")
+    if not result.converged[()]:
+        raise RuntimeError(f"no convergence within {max_iterations} steps")
+    return result
 
 
 def warm_start(graph: LinkGraph, previous: DataFrame, max_iterations: int = DEFAULT_CAP, params: RankParams = RankParams()) -> RankResult:
     """Rank a graph starting from earlier published ranks instead of the initial rank.
 
-    ``previous`` is ``(page, rank)``; titles it does not cover start at
-    ``params.initial_rank``.  Everything else follows :func:`pagerank`.
+    ``previous`` is ``(page, rank)``; nodes it does not cover start at
+    ``params.initial_rank``.  The earlier ranks stand for the state after step
+    1, so link targets take part and dead ends spread their rank from the start.
     """
-    start, edges = seed_inputs(graph, params.initial_rank)
+    _, edges = seed_inputs(graph)
+    r0 = F.lit(float(params.initial_rank))
+    start = node_set(graph.titles, graph.edges).select("page", r0.alias("rank"), r0.alias("prev_rank"))
     prev = previous.select("page", F.col("rank").alias("_old"))
     warm = start.join(prev, "page", "left").select(
         "page",
         F.coalesce("_old", "rank").alias("rank"),
         F.coalesce("_old", "prev_rank").alias("prev_rank"),
     )
-    return iterate(warm, edges, {(): (0, max(1, int(max_iterations)))}, params=params, purpose="warmstart")
+    return iterate(warm, edges, {(): (1, max(2, int(max_iterations)))}, params=params, purpose="warmstart")
 
 
 def resume_runs(

@@ -35,13 +35,14 @@ def random_walk_ranks(
     walks_per_node: int = 16,
     damping: float = 0.85,
     seed: int = 17,
-    max_hops: int = 500,
 ) -> DataFrame:
     """``(page, estimate, visits)``; estimates sum to one.
 
     Walks end by themselves (the chance of lasting ``h`` hops is
-    ``damping ** h``); ``max_hops`` only guards against a damping of 1.
+    ``damping ** h``), so ``damping`` must be below 1.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     spark = graph.titles.sparkSession
     deg = node_degrees(graph.titles, graph.edges).select("page", "out_degree")
     nodes = with_positions(deg, [F.col("page").asc()]).select(
@@ -70,7 +71,7 @@ def random_walk_ranks(
     ).select((F.col("u") * F.lit(int(walks_per_node)) + F.col("r")).alias("walk"), "u")
     hop = 0
     walkers.write.parquet(f"{folder}/visits/hop={hop}")
-    while hop < max_hops:
+    while True:
         current = spark.read.parquet(f"{folder}/visits/hop={hop}").join(degree, "u")
         h = F.lit(hop)
         moving = current.filter(_uniform("walk", h, F.lit(seed)) < F.lit(float(damping)))

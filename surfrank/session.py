@@ -66,9 +66,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-    The result keeps the partitioning and ordering of ``df``'s physical plan,
-    so a state hash-partitioned by page stays co-partitioned with the edge
-    table on the next step.
+    Spark forgets how a checkpoint's rows are partitioned, so a later join or
+    aggregate on the same key shuffles them again.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -9,7 +9,9 @@ batch.  Current views are aggregates over those logs, so every result depends
 only on which lines arrived, never on arrival order or batch boundaries.
 
 The ``*_query`` functions run a job over a folder of landed tables until all
-lines have arrived (``availableNow``) and return its current view.
+lines have arrived (``availableNow``) and return its current view.  Called again
+with the same ``folder``, which holds the logs and the stream's checkpoint, a job
+goes on after the last line it has seen; without one it starts in a new folder.
 """
 
 from __future__ import annotations
@@ -57,7 +59,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -110,34 +112,34 @@ class GraphLogs:
         return edges, occ
 
 
-def _run_graph_logs(spark: SparkSession, tables_dir: str) -> tuple[GraphLogs, str]:
-    folder = scratch_folder(spark, "stream-graph")
+def _run_graph_logs(spark: SparkSession, tables_dir: str, folder: str | None) -> tuple[GraphLogs, str]:
+    folder = folder or scratch_folder(spark, "stream-graph")
     logs = GraphLogs(folder)
     run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), logs.handler, f"{folder}/_checkpoint")
     return logs, folder
 
 
-def stream_build_graph_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_build_graph_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Adjacency rows ``(page, outlinks, out_degree)`` maintained from the stream."""
     from surfrank.operators.graph import build_graph
 
-    logs, _ = _run_graph_logs(spark, tables_dir)
+    logs, _ = _run_graph_logs(spark, tables_dir, folder)
     edges, _ = logs.edges_df(spark)
     return build_graph(logs.titles_df(spark), edges)
 
 
-def stream_in_degree_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_in_degree_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Distinct linking pages per node, maintained from the stream."""
     from surfrank.operators.graph import in_degree
 
-    logs, _ = _run_graph_logs(spark, tables_dir)
+    logs, _ = _run_graph_logs(spark, tables_dir, folder)
     edges, _ = logs.edges_df(spark)
     return in_degree(logs.titles_df(spark), edges)
 
 
-def stream_red_links_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_red_links_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Linked titles without a page; a target drops out once its page arrives."""
-    logs, _ = _run_graph_logs(spark, tables_dir)
+    logs, _ = _run_graph_logs(spark, tables_dir, folder)
     edges, occ = logs.edges_df(spark)
     titles = logs.titles_df(spark)
     rows = (
@@ -154,9 +156,9 @@ def stream_red_links_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- current pages
 
 
-def stream_current_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_current_pages_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Newest revision per title, merged batch by batch; late or repeated lines cannot win."""
-    folder = scratch_folder(spark, "stream-current")
+    folder = folder or scratch_folder(spark, "stream-current")
     log = f"{folder}/candidates"
 
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -173,9 +175,9 @@ def stream_current_pages_query(spark: SparkSession, tables_dir: str) -> DataFram
 # ------------------------------------------------------------- validation
 
 
-def stream_validate_page_dump_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_validate_page_dump_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Judge lines as they land; clean lines and rejects go to their own tables."""
-    folder = scratch_folder(spark, "stream-validate")
+    folder = folder or scratch_folder(spark, "stream-validate")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         titled, kept, rejected, _ = _graph_rows(batch)
@@ -190,7 +192,7 @@ def stream_validate_page_dump_query(spark: SparkSession, tables_dir: str) -> Dat
 # ------------------------------------------------------------- hourly revisions
 
 
-def stream_revisions_per_hour_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_revisions_per_hour_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly revision counts by revision time, late lines (over a week) apart.
 
     Late lines are also written to a late-arrivals table.  Counts are
@@ -198,7 +200,7 @@ def stream_revisions_per_hour_query(spark: SparkSession, tables_dir: str) -> Dat
     from the batch's new ``(hour, page)`` pairs, checked only against earlier
     pairs of the same hours.
     """
-    folder = scratch_folder(spark, "stream-hourly")
+    folder = folder or scratch_folder(spark, "stream-hourly")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         kept = split_untitled(extract_titles(batch))[0]
@@ -236,7 +238,7 @@ def stream_revisions_per_hour_query(spark: SparkSession, tables_dir: str) -> Dat
 # ------------------------------------------------------------- fresh ranking
 
 
-def stream_rank_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rank_pages_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Re-rank all lines received so far after every batch and publish the ranking.
 
     Each batch's lines are appended to the received-lines log; the ranking of
@@ -245,7 +247,7 @@ def stream_rank_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from surfrank.plans.jobs import rank_pages_table
 
-    folder = scratch_folder(spark, "stream-rank")
+    folder = folder or scratch_folder(spark, "stream-rank")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, f"{folder}/lines", batch_id)

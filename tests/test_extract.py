@@ -1,8 +1,6 @@
 """Title and link extraction on hand-written dump lines.
 
-The lines are made up for the tests; the first mirrors a truncated article
-with a multi-pipe file link, a labelled link, bold markup and an accented
-letter.
+The lines are made up for the tests.
 """
 
 import pytest
@@ -12,7 +10,7 @@ from surfrank.operators.graph import build_graph, link_graph
 from .helpers import dump_of
 
 CASES = [
-    ("<page> <title>Oslo</title> <text> [[File:O.jpg|left|Café]] '''Oslo''' [[city|town]]", ("Oslo", ["File:O.jpg", "city"])),
+    ("<ns>0</ns><title>Salt road</title>[[Mule|mules|carts]] <i>and</i> [[Élan]]s", ("Salt road", ["Mule", "Élan"])),
     ("<title> A </title>[[B]] [[B|x]] [[A]] [[ C ]]", ("A", ["B", "C"])),
     ("<title>A</title>[[ B | x ]] [[A |y]]", ("A", ["A ", "B "])),
     ("<title>A</title>[[File:x.jpg|thumb|see [[B]] here]] [[C]]", ("A", ["C", "File:x.jpg"])),

@@ -3,43 +3,28 @@
 import pytest
 
 from surfrank.operators.graph import link_graph
-from surfrank.plans.ranking import fixed_steps, pagerank, ranking, textbook_pagerank
+from surfrank.plans.ranking import fixed_steps, pagerank, ranking, resume_runs, textbook_pagerank, warm_start
 
-from .helpers import dump_of, page
-
-TINY = [page("A", "B", "C"), page("B", "C"), page("C", "A")]
-SMALL = [page("A", "B", "E"), page("B", "C"), page("C", "D"), page("E", "F"), page("F", "G"), page("G", "A")]
+from .helpers import FARM, TOWN, dump_of, expected_ranks, page, pages_of
 
 
 def ranks(result):
     return {r.page: r.rank for r in result.state.collect()}
 
 
-def test_tiny_converges_at_31(spark):
-    res = pagerank(link_graph(dump_of(spark, TINY)), 100)
-    assert res.final_step[()] == 31 and res.converged[()]
-    got = ranks(res)
-    assert got["A"] == pytest.approx(1.156753270, abs=1e-8)
-    assert got["B"] == pytest.approx(0.641123944, abs=1e-8)
-    assert got["C"] == pytest.approx(1.185583115, abs=1e-8)
-    assert [m.delta for m in res.trace][0] == pytest.approx(0.3825, abs=1e-8)
-
-
-def test_small_steps_and_order(spark):
-    g = link_graph(dump_of(spark, SMALL))
-    step4 = ranks(fixed_steps(g, 4))
-    assert step4["A"] == pytest.approx(0.672658933, abs=1e-8)
-    assert step4["D"] == pytest.approx(0.626599558, abs=1e-8)
-    res = pagerank(g, 100)
-    assert res.final_step[()] == 40
-    assert [m.n_nodes for m in res.trace][0] == 7
-    assert res.trace[1].dangling_mass == pytest.approx(0.2775, abs=1e-12)
-    order = [r.page for r in ranking(res).collect()]
-    assert order == ["A", "D", "G", "C", "F", "B", "E"]
+@pytest.mark.parametrize("graph", [TOWN, FARM])
+def test_ranks_previous_ranks_and_stop(spark, graph):
+    res = pagerank(link_graph(dump_of(spark, pages_of(graph))), 100)
+    rank, previous, steps, converged = expected_ranks(graph, 100)
+    rows = res.state.collect()
+    assert {r.page: r.rank for r in rows} == pytest.approx(rank, rel=1e-12)
+    assert {r.page: r.prev_rank for r in rows} == pytest.approx(previous, rel=1e-12)
+    assert (res.final_step[()], res.converged[()]) == (steps, converged)
+    assert [r.page for r in ranking(res).collect()] == sorted(rank, key=lambda p: (-rank[p], p))
 
 
 def test_total_rank_identity(spark):
-    res = fixed_steps(link_graph(dump_of(spark, SMALL)), 6)
+    res = fixed_steps(link_graph(dump_of(spark, pages_of(FARM))), 6)
     t = res.trace
     for k in range(1, len(t)):
         n = t[k].n_nodes
@@ -62,9 +47,9 @@ def test_graph_without_edges_grows_to_cap(spark):
 
 
 def test_cap_below_one_runs_one_step(spark):
-    res = pagerank(link_graph(dump_of(spark, TINY)), 0)
+    res = pagerank(link_graph(dump_of(spark, pages_of(TOWN))), 0)
     assert res.final_step[()] == 1
-    assert ranks(res) == pytest.approx({"A": 0.2775, "B": 0.21375, "C": 0.34125})
+    assert ranks(res) == pytest.approx(expected_ranks(TOWN, 1)[0])
 
 
 def test_number_like_link_keeps_its_link(spark):
@@ -95,13 +80,36 @@ def test_hot_sources_take_the_broadcast_path(spark):
 
 
 def test_textbook_ranks_sum_to_one_and_solve_the_equation(spark):
-    g = link_graph(dump_of(spark, SMALL))
+    g = link_graph(dump_of(spark, pages_of(FARM)))
     res = textbook_pagerank(g)
     p = ranks(res)
     assert sum(p.values()) == pytest.approx(1.0, abs=1e-9)
     n = len(p)
-    dangling = p["D"]
-    out = {"A": ["B", "E"], "B": ["C"], "C": ["D"], "E": ["F"], "F": ["G"], "G": ["A"]}
+    dangling = p["Ferry"]
     for v in p:
-        inflow = sum(p[u] / len(t) for u, t in out.items() if v in t)
+        inflow = sum(p[u] / len(t) for u, t in FARM.items() if v in t)
         assert p[v] == pytest.approx(0.15 / n + 0.85 * (inflow + dangling / n), rel=1e-9)
+
+
+def test_saved_run_goes_on_as_an_unbroken_one(spark):
+    # Lane's link to Ferry has no state row yet: Ferry joins at the first resumed step.
+    rows = [(1, p, 0.15, 0.15, links) for p, links in FARM.items()] + [(2, p, 0.3, 0.2, links) for p, links in FARM.items()]
+    states = spark.createDataFrame(rows, "run_id long, page string, rank double, prev_rank double, outlinks array<string>")
+    res = resume_runs(states, {(1,): (2, 3), (2,): (5, 5)})
+    got = {(r.run_id, r.page): (r.rank, r.prev_rank) for r in res.state.collect()}
+    assert {p for run, p in got if run == 2} == set(FARM)
+    inbound = 0.15 / 2 + 0.15 / 3
+    assert got[1, "Ferry"] == pytest.approx((0.15 + 0.85 * inbound, inbound))
+
+
+def test_warm_start_from_the_same_ranks_stops_at_the_first_test(spark):
+    g = link_graph(dump_of(spark, pages_of(FARM)))
+    cold = pagerank(g, 100)
+    warm = warm_start(g, cold.state.select("page", "rank"))
+    assert warm.final_step[()] == 4 and warm.converged[()]
+
+
+def test_each_bucket_of_the_edge_table_has_one_file(spark):
+    lines = [page(f"P{i}", f"P{i * 7 % 300}", f"P{i * 11 % 300}") for i in range(300)]
+    res = pagerank(link_graph(dump_of(spark, lines).repartition(6)), 1, buckets=4)
+    assert len(spark.table(res.store.tables["edges_normal"]).inputFiles()) <= 4

@@ -7,15 +7,13 @@ import pytest
 from surfrank.operators.graph import build_graph, in_degree, link_graph
 from surfrank.plans.ranking import textbook_pagerank
 from surfrank.plans.walks import random_walk_ranks
-from surfrank.streaming.jobs import GraphLogs, dump_stream, run_until_caught_up
+from surfrank.streaming.jobs import GraphLogs, dump_stream, run_until_caught_up, stream_build_graph_query
 
-from .helpers import dump_of, page
-
-SMALL = [page("A", "B", "E"), page("B", "C"), page("C", "D"), page("E", "F"), page("F", "G"), page("G", "A")]
+from .helpers import FARM, dump_of, pages_of
 
 
 def test_random_walks_approximate_textbook_ranks(spark):
-    g = link_graph(dump_of(spark, SMALL))
+    g = link_graph(dump_of(spark, pages_of(FARM)))
     exact = {r.page: r.rank for r in textbook_pagerank(g).state.collect()}
     est = {r.page: r.estimate for r in random_walk_ranks(g, walks_per_node=400).collect()}
     assert sum(est.values()) == pytest.approx(1.0)
@@ -38,3 +36,13 @@ def test_stream_in_several_batches_equals_batch_graph(spark, data_dir, scratch):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     got = sorted(map(tuple, in_degree(logs.titles_df(spark), edges).collect()))
     assert got == sorted(map(tuple, in_degree(g.titles, g.edges).collect()))
+
+
+def test_stopped_stream_goes_on_in_its_folder(spark, scratch):
+    landed = f"{scratch}/tables/dump_lines.parquet"
+    dump_of(spark, ["no title [[B]]"]).write.parquet(landed)
+    assert stream_build_graph_query(spark, f"{scratch}/tables", f"{scratch}/job").count() == 0
+    dump_of(spark, pages_of(FARM)).write.mode("append").parquet(landed)
+    rows = stream_build_graph_query(spark, f"{scratch}/tables", f"{scratch}/job").collect()
+    assert {r.page: r.outlinks for r in rows} == {p: sorted(links) for p, links in FARM.items()}
+    assert spark.read.parquet(f"{scratch}/job/titles").count() == len(FARM)
