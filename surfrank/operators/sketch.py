@@ -10,10 +10,10 @@ from surfrank.operators.graph import LinkGraph, node_degrees
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
-def approx_distinct_targets(graph: LinkGraph, rsd: float = 0.004) -> DataFrame:
+def approx_distinct_targets(graph: LinkGraph, log_registers: int = 16) -> DataFrame:
     """Estimated distinct titles, link targets and nodes, in one pass.
 
-    HyperLogLog++ sketches are merged map-side; no distinct or dedupe shuffle
+    HyperLogLog sketches are merged map-side; no distinct or dedupe shuffle
     runs.  Targets are read from the cleaned, non-self link occurrences, which
     have the same distinct targets as the deduplicated edge list.
     """
@@ -21,9 +21,9 @@ def approx_distinct_targets(graph: LinkGraph, rsd: float = 0.004) -> DataFrame:
         graph.links.select(F.col("dst").alias("name"), F.lit(False).alias("is_title"))
     )
     return names.agg(
-        F.approx_count_distinct(F.when(F.col("is_title"), F.col("name")), rsd).cast("long").alias("distinct_titles"),
-        F.approx_count_distinct(F.when(~F.col("is_title"), F.col("name")), rsd).cast("long").alias("distinct_targets"),
-        F.approx_count_distinct("name", rsd).cast("long").alias("distinct_nodes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("is_title"), F.col("name")), log_registers)).cast("long").alias("distinct_titles"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(~F.col("is_title"), F.col("name")), log_registers)).cast("long").alias("distinct_targets"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", log_registers)).cast("long").alias("distinct_nodes"),
     )
 
 
