@@ -132,7 +132,7 @@ class SpanModel(NamedTuple):
 def _inputs(patterns: list[tuple]) -> np.ndarray:
     """One column per kind, then one per labeler and kind of vote."""
     rows = [[1.0 * (p[0] == k) for k in KINDS] + [1.0 * (v == s) for v in p[1:] for s in (1, -1)] for p in patterns]
-    return np.array(rows).reshape(len(patterns), -1)
+    return np.array(rows).reshape(len(patterns), len(KINDS) + 10)
 
 
 def weigh_labelers(patterns: list[tuple], counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -201,10 +201,11 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     Matches that pass their kind's check always count.  Looser shapes are added
     as ``spelled_email`` and ``local_phone`` where the trained classifier
-    accepts their votes; matches that fail the check only serve it as evidence.  Returns ``doc_id``, ``base`` (checked matches)
-    and ``spans`` (all), as ``kind:start:end`` joined by commas in order of
-    start and kind; offsets are code points, the end exclusive.  Null and empty
-    texts have none.
+    accepts their votes; matches that fail the check only serve it as evidence.
+
+    Returns ``doc_id``, ``base`` (checked matches) and ``spans`` (all), as
+    ``kind:start:end`` joined by commas in order of start and kind; offsets are
+    code points, the end exclusive.  Null and empty texts have none.
     """
 
     order = [*KINDS, *LOOSE_KINDS.values()]

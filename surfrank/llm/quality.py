@@ -138,7 +138,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 2400) -> N
     piece = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(15)), lambda i: F.col("text").substr((gap * i).cast("int") + 1, F.lit(size))), "")
     text = F.when(F.length("text") <= 16 * size, F.col("text")).otherwise(piece)
     rows = (
-        docs.filter(F.col("text").isNotNull())
+        docs.select("doc_id", "text")
+        .filter(F.col("text").isNotNull())
         .join(F.broadcast(drawn), "doc_id")
         .select("doc_id", "quality", text.alias("text"))
         .groupBy("doc_id", "quality")
