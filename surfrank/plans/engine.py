@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -177,6 +178,7 @@ def iterate(
     hot_source_edges: int | None = None,
     keep_history: bool = False,
     purpose: str = "rank",
+    on_step: Callable[[StepMetrics, DataFrame], None] | None = None,
 ) -> RankResult:
     """Run the recurrence from ``start`` along ``edges``.
 
@@ -189,7 +191,8 @@ def iterate(
     Pages that are only link targets join the state at the first step; their
     previous rank there is their undamped inbound sum.  With a starting step
     of 0, ``N`` is the node count after step 1 and no dangling mass moves in
-    step 1; otherwise ``N`` is the size of the starting state.
+    step 1; otherwise ``N`` is the size of the starting state.  ``on_step``
+    receives every step's metrics and finished state, for jobs that save them.
     """
     spark = start.sparkSession
     keys = tuple(keys)
@@ -364,6 +367,8 @@ def iterate(
                 checked = params.is_check_step(step_no[k])
                 conv = checked and s["delta"] <= params.tolerance * n
             trace.append(StepMetrics(k, step_no[k], n, prev_dangling[k] if not first[k] else 0.0, s["total"], s["delta"], checked, conv))
+            if on_step:
+                on_step(trace[-1], new_table)
             prev_dangling[k] = s["dangling"]
             current[k] = step_no[k]
             if conv or current[k] >= caps[k] or s["n"] == 0:

@@ -17,7 +17,9 @@ from surfrank.operators import revisions as V
 from surfrank.operators import runs as R
 from surfrank.operators import sketch as K
 from surfrank.operators import state as S
+from surfrank.operators.search import search_index, write_search_index
 from surfrank.plans import ranking as P
+from surfrank.plans.saved_run import SavedRun
 from surfrank.session import scratch_folder
 from surfrank.sources import ranking as RK
 from surfrank.sources import state as ST
@@ -217,6 +219,37 @@ def rank_pages_query(spark, tables_dir):
     return rank_pages_table(table(spark, tables_dir, "dump_lines"), out)
 
 
+def restartable_ranking_query(spark, tables_dir):
+    """Rank the dump as a saved run that stops after step 5 and is finished by a restart."""
+    folder = scratch_folder(spark, "saved-run")
+    run = SavedRun(spark, f"{folder}/run")
+    run.start(dump_graph(spark, tables_dir))
+    stopped = run.go_on(until=5)
+    restarted = SavedRun(spark, f"{folder}/run")
+    final = restarted.go_on()
+    resumed_from = None if stopped.converged else stopped.last_complete_step
+    restarted.state().select(
+        "page",
+        "rank",
+        "prev_rank",
+        F.lit(resumed_from).cast("int").alias("resumed_from"),
+        F.lit(final.last_complete_step).alias("final_step"),
+        F.lit(final.converged).alias("converged"),
+    ).write.parquet(f"{folder}/final")
+    restarted.publish(f"{folder}/ranking")
+    return spark.read.parquet(f"{folder}/final")
+
+
+def build_search_index_query(spark, tables_dir):
+    """The word index of all current pages, stored in term order, best pages first."""
+    g = dump_graph(spark, tables_dir)
+    current = V.merge_current_pages(None, V.line_revisions(g.kept)).select("line_id")
+    pages = g.kept.join(current, "line_id", "left_semi")
+    path = scratch_folder(spark, "search-index")
+    write_search_index(search_index(pages, P.pagerank(g).state), path)
+    return spark.read.parquet(path)
+
+
 def rank_current_revisions_query(spark, tables_dir):
     g = dump_graph(spark, tables_dir)
     current = V.merge_current_pages(None, V.line_revisions(g.kept)).select("line_id")

@@ -1,16 +1,15 @@
 """Monte Carlo estimate of normalised PageRank from short random walks.
 
-Each node starts ``walks_per_node`` walks.  At every hop a walk stops with
-probability ``1 - damping``; otherwise it follows a uniformly chosen outlink,
-or jumps to a uniformly chosen node when it stands on a node without
-outlinks.  A node's share of all visits estimates its normalised rank
-(the "complete path" estimator of Avrachenkov et al., 2007).
+The same number of walkers starts on each node, and all of them take a few
+hops.  A walker follows a random outlink, or jumps to a random node when it
+stands on one without outlinks.  Where the walkers stand after ``h`` hops is
+where a surfer ends who follows links ``h`` times in a row, so the rank is the
+mean over all hops, each weighted with the chance of that many links in a row.
 
-Walks are rows of a DataFrame and every hop is two joins: the walkers with
-the node table (for the out-degree) and with the edge table on
-``(source, slot)``.  Random choices are hashes of the walk id, hop and seed,
-so a retried task makes the same choices.  Each hop's walkers are written to
-the shared folder, which bounds the lineage and doubles as the visit log.
+Only the number of walkers on each node is kept.  A node's walkers are dealt
+evenly over its outlinks and the rest goes to links drawn by a hash, so a page
+with a million walkers costs no more than its links, and a retried task deals
+them the same way.
 """
 
 from __future__ import annotations
@@ -20,81 +19,77 @@ from pyspark.sql import functions as F
 
 from surfrank.operators.graph import LinkGraph, node_degrees
 from surfrank.operators.order import with_positions
-from surfrank.session import scratch_folder
+from surfrank.session import cut_lineage
 
-UNIT = float(1 << 53)
 
-
-def _uniform(*cols) -> F.Column:
-    """Deterministic uniform number in [0, 1) from the given columns."""
-    return F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(UNIT)
+def _dealt(total, place, shares, draw):
+    """What each of ``shares`` equal places gets of ``total`` walkers."""
+    luck = F.pmod(place + F.pmod(draw, shares), shares)
+    return F.floor(total / shares) + (luck < total % shares).cast("long")
 
 
 def random_walk_ranks(
     graph: LinkGraph,
-    walks_per_node: int = 16,
+    walks_per_node: int = 64,
     damping: float = 0.85,
+    tolerance: float = 0.01,
     seed: int = 17,
 ) -> DataFrame:
     """``(page, estimate, visits)``; estimates sum to one.
 
-    Walks end by themselves (the chance of lasting ``h`` hops is
-    ``damping ** h``), so ``damping`` must be below 1.
+    Hops go on until another one could move the estimates by at most
+    ``tolerance`` in total: that is the rank still to be given out times the
+    share of walkers that the last hop moved between nodes.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    spark = graph.titles.sparkSession
-    deg = node_degrees(graph.titles, graph.edges).select("page", "out_degree")
-    nodes = with_positions(deg, [F.col("page").asc()]).select(
-        (F.col("position") - 1).alias("node"), "page", "out_degree"
-    )
-    folder = scratch_folder(spark, "walks")
-    nodes.write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
+    degrees = node_degrees(graph.titles, graph.edges).select("page", "out_degree")
+    nodes = with_positions(degrees, [F.col("page").asc()], name="node")
+    links = cut_lineage(with_positions(graph.edges.select("src", "dst"), [F.col("dst").asc()], ["src"], "slot"))
     n_nodes = nodes.count()
-    if n_nodes == 0:
-        return spark.createDataFrame([], "page string, estimate double, visits bigint")
-    ids = nodes.select("page", "node")
-    slots = with_positions(graph.edges.select("src", "dst"), [F.col("dst").asc()], ["src"])
-    slots = (
-        slots.join(ids.withColumnRenamed("page", "src").withColumnRenamed("node", "u"), "src")
-        .join(ids.withColumnRenamed("page", "dst").withColumnRenamed("node", "v"), "dst")
-        .select("u", (F.col("position") - 1).alias("slot"), "v")
+    everyone = float(n_nodes * walks_per_node)
+    state = cut_lineage(
+        nodes.select(
+            "page",
+            "node",
+            "out_degree",
+            F.lit(walks_per_node).cast("long").alias("walkers"),
+            F.lit(walks_per_node).cast("long").alias("visits"),
+            F.lit((1 - damping) / max(n_nodes, 1)).alias("estimate"),
+        )
     )
-    slots.write.parquet(f"{folder}/slots")
-    slots = spark.read.parquet(f"{folder}/slots")
-    degree = nodes.select(F.col("node").alias("u"), "out_degree")
-
-    walkers = nodes.select(
-        F.col("node").alias("u"),
-        F.explode(F.sequence(F.lit(0), F.lit(int(walks_per_node) - 1))).alias("r"),
-    ).select((F.col("u") * F.lit(int(walks_per_node)) + F.col("r")).alias("walk"), "u")
-    hop = 0
-    walkers.write.parquet(f"{folder}/visits/hop={hop}")
-    while True:
-        current = spark.read.parquet(f"{folder}/visits/hop={hop}").join(degree, "u")
-        h = F.lit(hop)
-        moving = current.filter(_uniform("walk", h, F.lit(seed)) < F.lit(float(damping)))
-        follow = (
-            moving.filter(F.col("out_degree") > 0)
-            .withColumn("slot", F.pmod(F.xxhash64("walk", h, F.lit(seed), F.lit(1)), F.col("out_degree")))
-            .join(slots, ["u", "slot"])
-            .select("walk", F.col("v").alias("u"))
+    hop, left, moved = 0, damping, 1.0
+    while n_nodes and left * moved > tolerance:
+        hop += 1
+        lost = state.filter("out_degree = 0").agg(F.coalesce(F.sum("walkers"), F.lit(0))).first()[0]
+        senders = state.filter("out_degree > 0 and walkers > 0").select(F.col("page").alias("src"), "out_degree", "walkers")
+        arrived = (
+            links.join(senders, "src")
+            .select("dst", _dealt(F.col("walkers"), F.col("slot"), F.col("out_degree"), F.xxhash64("src", F.lit(hop), F.lit(seed))).alias("n"))
+            .filter("n > 0")
+            .groupBy(F.col("dst").alias("page"))
+            .agg(F.sum("n").alias("arrived"))
         )
-        jump = moving.filter(F.col("out_degree") == 0).select(
-            "walk", F.pmod(F.xxhash64("walk", h, F.lit(seed), F.lit(2)), F.lit(n_nodes)).alias("u")
+        # Nodes are numbered by name; a hash of the number breaks up the order before dealing.
+        jumped = F.floor(F.lit(lost) / n_nodes) + (
+            F.pmod(F.xxhash64("node", F.lit(hop), F.lit(seed)), F.lit(1 << 30)) < F.lit((lost % n_nodes) / n_nodes * (1 << 30))
+        ).cast("long")
+        now = F.coalesce("arrived", F.lit(0)) + jumped
+        state = cut_lineage(
+            state.join(arrived, "page", "left").select(
+                "page",
+                "node",
+                "out_degree",
+                now.alias("walkers"),
+                (F.col("visits") + now).alias("visits"),
+                (F.col("estimate") + now * ((1 - damping) * left / everyone)).alias("estimate"),
+                F.abs(now - F.col("walkers")).alias("change"),
+            )
         )
-        nxt = follow.unionByName(jump)
-        hop += 1
-        nxt.write.parquet(f"{folder}/visits/hop={hop}")
-        if spark.read.parquet(f"{folder}/visits/hop={hop}").isEmpty():
-            break
-    visits = spark.read.parquet(f"{folder}/visits").groupBy("u").agg(F.count("*").alias("visits"))
-    total = visits.agg(F.sum("visits").alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        ids.join(visits.withColumnRenamed("u", "node"), "node", "left")
-        .withColumn("visits", F.coalesce("visits", F.lit(0)).cast("long"))
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .select("page", (F.col("visits") / F.col("_total")).alias("estimate"), "visits")
-    )
+        moved = state.agg(F.sum("change")).first()[0] / everyone
+        left *= damping
+        state = state.drop("change")
+    # The rank still to be given out goes where the walkers stand.
+    final = state.withColumn("estimate", F.col("estimate") + F.col("walkers") * (left / max(everyone, 1.0)))
+    total = final.agg(F.sum("estimate")).first()[0] or 1.0
+    return final.select("page", (F.col("estimate") / total).alias("estimate"), "visits")

@@ -245,19 +245,16 @@ def stream_rank_pages_query(spark: SparkSession, tables_dir: str, folder: str |
     the whole log is then written to ``rankings/batch_id=<n>``.  The newest
     complete ranking is the published one.
     """
-    from surfrank.plans.jobs import rank_pages_table
+    from surfrank.plans.jobs import rank_landed_lines
 
     folder = folder or scratch_folder(spark, "stream-rank")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, f"{folder}/lines", batch_id)
         received = batch.sparkSession.read.parquet(f"{folder}/lines").drop("batch_id")
-        rank_pages_table(
-            received,
-            f"{folder}/rankings/batch_id={batch_id}",
-            rejects_path=f"{folder}/rejects/batch_id={batch_id}",
-            mode="overwrite",
-        )
+        result = rank_landed_lines(received, f"{folder}/rejects/batch_id={batch_id}", mode="overwrite")
+        result.state.select("rank", "page").write.mode("overwrite").parquet(f"{folder}/rankings/batch_id={batch_id}")
+        result.release()
 
     run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), handler, f"{folder}/_checkpoint")
     published = spark.read.parquet(f"{folder}/rankings")
