@@ -7,9 +7,9 @@ import pytest
 from surfrank.operators.graph import build_graph, in_degree, link_graph
 from surfrank.plans.ranking import textbook_pagerank
 from surfrank.plans.walks import random_walk_ranks
-from surfrank.streaming.jobs import GraphLogs, dump_stream, run_until_caught_up, stream_build_graph_query
+from surfrank.streaming.jobs import GraphLogs, dump_stream, run_until_caught_up, stream_build_graph_query, stream_rank_pages_query
 
-from .helpers import FARM, dump_of, pages_of
+from .helpers import FARM, TOWN, dump_of, expected_ranks, pages_of
 
 
 def test_random_walks_approximate_textbook_ranks(spark):
@@ -46,3 +46,9 @@ def test_stopped_stream_goes_on_in_its_folder(spark, scratch):
     rows = stream_build_graph_query(spark, f"{scratch}/tables", f"{scratch}/job").collect()
     assert {r.page: r.outlinks for r in rows} == {p: sorted(links) for p, links in FARM.items()}
     assert spark.read.parquet(f"{scratch}/job/titles").count() == len(FARM)
+
+
+def test_stream_publishes_the_ranking_of_all_lines_so_far(spark, scratch):
+    dump_of(spark, [*pages_of(TOWN), "no title"]).write.parquet(f"{scratch}/tables/dump_lines.parquet")
+    published = stream_rank_pages_query(spark, f"{scratch}/tables", f"{scratch}/job").collect()
+    assert {r.page: r["rank"] for r in published} == pytest.approx(expected_ranks(TOWN, 100)[0])
