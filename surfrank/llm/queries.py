@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surfrank.llm.common_lines import drop_common_lines
 from surfrank.llm.decontaminate import contamination
+from surfrank.llm.fill_middle import fill_in_middle, with_digests
 from surfrank.llm.html_text import extract_main_text
 from surfrank.llm.language_model import score_language
 from surfrank.llm.mixing import mix_sources
@@ -19,7 +21,9 @@ from surfrank.llm.nearest import top_k
 from surfrank.llm.packing import pack_documents
 from surfrank.llm.personal_data import KINDS, find_personal_data, learn_personal_data
 from surfrank.llm.quality import is_held_out, learn_quality, score_quality
+from surfrank.llm.repeated_runs import collapse_runs
 from surfrank.llm.sharding import shard_by_bytes
+from surfrank.llm.text_frames import frame_texts
 
 N_SHARDS = 40
 
@@ -92,3 +96,31 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under a recurrent language model and a unigram base."""
     return score_language(_table(spark, tables_dir, "documents"))
+
+
+def middle_last_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of both texts."""
+    return with_digests(fill_in_middle(frame_texts(_table(spark, tables_dir, "documents"))))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because others share them, and a digest of the rest."""
+    kept = drop_common_lines(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's strongest run of repeated words, and digests of all runs and of the collapsed text."""
+    found = collapse_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    best = F.col("strongest")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        best.start.alias("start"),
+        best.length.alias("length"),
+        best.period.alias("period"),
+        F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )

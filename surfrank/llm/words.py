@@ -72,8 +72,11 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def split_words(offsets: np.ndarray, data: np.ndarray) -> Words:
-    """Split texts at ASCII white space after lower-casing A-Z, and hash the words."""
+def split_words(offsets: np.ndarray, data: np.ndarray, letters: np.ndarray = LOWER) -> Words:
+    """Split texts at ASCII white space and hash the words, by default after lower-casing A-Z.
+
+    ``letters`` gives the byte that each byte counts as.
+    """
     n = len(data)
     inside = ~IS_SPACE[data]
     edge = np.zeros(n + 1, bool)
@@ -85,7 +88,7 @@ def split_words(offsets: np.ndarray, data: np.ndarray) -> Words:
     start = np.flatnonzero(inside & (~before | edge[:n]))
     end = np.flatnonzero(inside & (~after | edge[1:])) + 1
     prefix = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[LOWER[data]] * _powers_of(_BASE, n + 1)[:n], out=prefix[1:])
+    np.cumsum(_BYTE_CODES[letters[data]] * _powers_of(_BASE, n + 1)[:n], out=prefix[1:])
     hashes = mix64((prefix[end] - prefix[start]) * _powers_of(_BASE_INVERSE, n + 1)[start])
     return Words(start, end, hashes, np.searchsorted(start, offsets))
 
