@@ -8,18 +8,19 @@ rows of popular pages, so hub targets do not pile up in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surfrank.functions.text import namespace_of, variant_key
+from surfrank.functions.text import links_of, namespace_of, variant_key
 from surfrank.operators.extract import (
     dedupe_links,
     extract_titles,
     page_edges,
     split_untitled,
 )
+from surfrank.session import cut_lineage
 
 
 @dataclass
@@ -57,6 +58,30 @@ def link_graph(docs: DataFrame, carry: list[str] | None = None) -> LinkGraph:
     )
 
 
+def title_links(kept: DataFrame) -> DataFrame:
+    """Titles and edges in one table, from one pass over the lines: ``(page, dst, occurrences)``.
+
+    Each title has one row without ``dst``, and one for each distinct page it
+    links to.
+    """
+    targets = F.filter(links_of("value"), lambda t: t != F.col("page"))
+    rows = kept.select("page", F.explode(F.concat(F.array(F.lit(None).cast("string")), targets)).alias("dst"))
+    return rows.groupBy("page", "dst").agg(F.count("*").alias("occurrences"))
+
+
+def store_graph(graph: LinkGraph) -> LinkGraph:
+    """The same graph with its titles and edges stored, for jobs that read them several times."""
+    rows = cut_lineage(title_links(graph.kept))
+    edges = rows.filter("dst is not null").select(F.col("page").alias("src"), "dst", "occurrences")
+    return replace(graph, titles=rows.filter("dst is null").select("page"), edges=edges)
+
+
+def adjacency(kept: DataFrame) -> DataFrame:
+    """`build_graph` straight from titled lines, which are read once."""
+    rows = title_links(kept).groupBy("page").agg(F.array_sort(F.collect_list("dst")).alias("outlinks"))
+    return rows.select("page", "outlinks", F.size("outlinks").cast("long").alias("out_degree"))
+
+
 def build_graph(titles: DataFrame, edges: DataFrame) -> DataFrame:
     """One adjacency row per title: ``(page, outlinks, out_degree)``.
 
@@ -182,8 +207,6 @@ def dump_file_stats(lines: DataFrame) -> DataFrame:
     Link occurrences are counted per line from the cleaned link array, so the
     profile needs no explode and a single shuffle on the (few) file names.
     """
-    from surfrank.functions.text import links_of
-
     titled = F.coalesce(F.col("page"), F.lit("")) != F.lit("")
     return lines.groupBy("dump_file").agg(
         F.count("*").alias("lines"),

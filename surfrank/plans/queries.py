@@ -17,10 +17,14 @@ from surfrank.operators import revisions as V
 from surfrank.operators import runs as R
 from surfrank.operators import sketch as K
 from surfrank.operators import state as S
+from surfrank.operators.related import related_pages
 from surfrank.operators.search import search_index, write_search_index
+from surfrank.operators.structure import link_structure
 from surfrank.plans import ranking as P
+from surfrank.plans.link_tables import LinkTables, apply_monthly_loads
 from surfrank.plans.saved_run import SavedRun
-from surfrank.session import scratch_folder
+from surfrank.plans.topics import largest_categories, topic_ranks
+from surfrank.session import cut_lineage, scratch_folder
 from surfrank.sources import ranking as RK
 from surfrank.sources import state as ST
 from surfrank.sources.dump import dump_lines
@@ -34,6 +38,11 @@ def dump_graph(spark: SparkSession, tables_dir: str) -> G.LinkGraph:
     return G.link_graph(table(spark, tables_dir, "dump_lines"))
 
 
+def stored_graph(spark: SparkSession, tables_dir: str) -> G.LinkGraph:
+    """The dump's graph for jobs that read it several times; the dump itself is parsed once."""
+    return G.store_graph(dump_graph(spark, tables_dir))
+
+
 def saved_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.read_rank_state(table(spark, tables_dir, "state_lines"))
 
@@ -82,8 +91,7 @@ def dedupe_links_query(spark, tables_dir):
 
 
 def build_graph_query(spark, tables_dir):
-    g = dump_graph(spark, tables_dir)
-    return G.build_graph(g.titles, g.edges)
+    return G.adjacency(dump_graph(spark, tables_dir).kept)
 
 
 def init_ranks_query(spark, tables_dir):
@@ -183,32 +191,32 @@ def approx_top_linked_targets_query(spark, tables_dir):
 
 
 def pagerank_query(spark, tables_dir):
-    g = dump_graph(spark, tables_dir)
+    g = stored_graph(spark, tables_dir)
     return P.pagerank_table(g, P.pagerank(g))
 
 
 def rank_history_query(spark, tables_dir):
-    return P.rank_history(P.pagerank(dump_graph(spark, tables_dir), keep_history=True))
+    return P.rank_history(P.pagerank(stored_graph(spark, tables_dir), keep_history=True))
 
 
 def convergence_trace_query(spark, tables_dir):
-    return P.convergence_trace(spark, P.pagerank(dump_graph(spark, tables_dir)))
+    return P.convergence_trace(spark, P.pagerank(stored_graph(spark, tables_dir)))
 
 
 def rank_after_ten_steps_query(spark, tables_dir):
-    return P.fixed_steps(dump_graph(spark, tables_dir), 10).state.select("page", "rank", "prev_rank")
+    return P.fixed_steps(stored_graph(spark, tables_dir), 10).state.select("page", "rank", "prev_rank")
 
 
 def normalized_ranks_query(spark, tables_dir):
-    return P.normalized_ranks(P.pagerank(dump_graph(spark, tables_dir)))
+    return P.normalized_ranks(P.pagerank(stored_graph(spark, tables_dir)))
 
 
 def top_ranked_pages_query(spark, tables_dir):
-    return P.top_ranked(P.pagerank(dump_graph(spark, tables_dir)), 100)
+    return P.top_ranked(P.pagerank(stored_graph(spark, tables_dir)), 100)
 
 
 def textbook_pagerank_query(spark, tables_dir):
-    res = P.textbook_pagerank(dump_graph(spark, tables_dir))
+    res = P.textbook_pagerank(stored_graph(spark, tables_dir))
     return res.state.select("page", F.col("rank").alias("pagerank"))
 
 
@@ -223,7 +231,7 @@ def restartable_ranking_query(spark, tables_dir):
     """Rank the dump as a saved run that stops after step 5 and is finished by a restart."""
     folder = scratch_folder(spark, "saved-run")
     run = SavedRun(spark, f"{folder}/run")
-    run.start(dump_graph(spark, tables_dir))
+    run.start(stored_graph(spark, tables_dir))
     stopped = run.go_on(until=5)
     restarted = SavedRun(spark, f"{folder}/run")
     final = restarted.go_on()
@@ -242,7 +250,7 @@ def restartable_ranking_query(spark, tables_dir):
 
 def build_search_index_query(spark, tables_dir):
     """The word index of all current pages, stored in term order, best pages first."""
-    g = dump_graph(spark, tables_dir)
+    g = stored_graph(spark, tables_dir)
     current = V.merge_current_pages(None, V.line_revisions(g.kept)).select("line_id")
     pages = g.kept.join(current, "line_id", "left_semi")
     path = scratch_folder(spark, "search-index")
@@ -251,7 +259,7 @@ def build_search_index_query(spark, tables_dir):
 
 
 def rank_current_revisions_query(spark, tables_dir):
-    g = dump_graph(spark, tables_dir)
+    g = stored_graph(spark, tables_dir)
     current = V.merge_current_pages(None, V.line_revisions(g.kept)).select("line_id")
     lines = table(spark, tables_dir, "dump_lines").join(current, "line_id", "left_semi")
     return P.ranking(P.pagerank(G.link_graph(lines)))
@@ -262,7 +270,7 @@ def warm_start_rank_query(spark, tables_dir):
     published = RK.read_ranking(table(spark, tables_dir, "ranking_lines"))
     latest = R.latest_finished_run(runs, published)
     previous = published.join(latest, "run_id", "left_semi").select("page", "rank")
-    res = P.warm_start(dump_graph(spark, tables_dir), previous)
+    res = P.warm_start(stored_graph(spark, tables_dir), previous)
     steps, conv = int(res.final_step[()]), bool(res.converged[()])
     return res.state.select(
         "page", "rank", F.lit(steps).cast("int").alias("steps"), F.lit(conv).alias("converged")
@@ -272,7 +280,37 @@ def warm_start_rank_query(spark, tables_dir):
 def approx_pagerank_random_walks_query(spark, tables_dir):
     from surfrank.plans.walks import random_walk_ranks
 
-    return random_walk_ranks(dump_graph(spark, tables_dir))
+    return random_walk_ranks(stored_graph(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- the wiki's structure
+
+
+def link_structure_query(spark, tables_dir):
+    """The mutually linked core of the wiki, what leads into it and what lies behind it."""
+    g = stored_graph(spark, tables_dir)
+    return link_structure(g.titles, g.edges)
+
+
+def related_pages_query(spark, tables_dir):
+    """For each page, the ten others that share most of its linking pages."""
+    revisions = V.line_revisions(dump_graph(spark, tables_dir).kept)
+    return related_pages(cut_lineage(V.merge_current_pages(None, revisions)))
+
+
+def topic_sensitive_rank_query(spark, tables_dir):
+    """Ranks as seen from the members of each of the ten largest categories."""
+    edges = stored_graph(spark, tables_dir).edges
+    top = largest_categories(edges).select(F.col("topic").alias("dst"))
+    members = cut_lineage(edges.join(F.broadcast(top), "dst").select(F.col("dst").alias("topic"), F.col("src").alias("page")))
+    return topic_ranks(edges, members).withColumnRenamed("topic", "category")
+
+
+def refresh_link_tables_query(spark, tables_dir):
+    """Merge the dump month by month into stored tables; every link that a month added or removed."""
+    tables = LinkTables(spark, scratch_folder(spark, "link-tables"), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    apply_monthly_loads(tables, table(spark, tables_dir, "dump_lines"))
+    return tables.changes().select(F.to_date("load").alias("month"), "src", "dst", "change")
 
 
 # ---------------------------------------------------------------- saved states
