@@ -21,6 +21,8 @@ LANES = 256
 WINDOW = 32
 COMMON_WORDS = 1_000_000
 END_WORD = np.uint64(0x0E0F)
+# Tasks that add up trained models before the driver averages their sums.
+MODEL_SUMS = 16
 
 
 def _ending_groups() -> np.ndarray:
@@ -176,9 +178,11 @@ def score_documents(m: Model, token: np.ndarray, borders: np.ndarray, end: int)
     return np.add.reduceat(gained.astype(float), borders[:-1]) / np.log(10)
 
 
-def train_model(token: np.ndarray, borders: np.ndarray, end: int, updates: int = 1500, lanes: int = 64, rate: float = 0.01) -> Model:
-    """Fit the model by truncated backpropagation through windows of ``WINDOW`` steps."""
-    m = new_model()
+def train_model(
+    token: np.ndarray, borders: np.ndarray, end: int, updates: int = 1500, lanes: int = 64, rate: float = 0.01, start: Model | None = None
+) -> Model:
+    """Fit a new model, or ``start``, by truncated backpropagation through windows of ``WINDOW`` steps."""
+    m = Model(*[p.copy() for p in start]) if start else new_model()
     before = np.concatenate([[end], token[:-1]])
     first = np.zeros(len(token), bool)
     first[borders[:-1]] = True
@@ -236,7 +240,9 @@ def _window_gradients(m: Model, before: np.ndarray, token: np.ndarray, first: np
         through = np.concatenate([d_keep, d_reset, d_fresh * reset], axis=1)
         grads.recur[:] += old.T @ through
         carried = (d * keep + through @ m.recur.T) * ~first[t][:, None]
-    np.add.at(grads.inputs, before.ravel(), inputs.reshape(-1, 3 * HIDDEN))
+    order = np.argsort(before.ravel(), kind="stable")
+    words, first_of = np.unique(before.ravel()[order], return_index=True)
+    grads.inputs[words] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first_of)
     return grads, h
 
 
@@ -300,12 +306,8 @@ def _model_tokens(v: Vocabulary, tokens: np.ndarray, shapes: np.ndarray) -> tupl
     return np.where(head >= 0, head, HEAD + shapes), at, known
 
 
-def learn_language(docs: DataFrame, vocabulary: Vocabulary, max_rows: int = 1500, max_chars: int = 8000) -> Model:
-    """Train on pieces of up to ``max_rows`` documents, drawn by a hash of their text.
-
-    The recurrent weights need only this bounded sample; word counts and the
-    probabilities of rare words come from all training documents.
-    """
+def _first_model(docs: DataFrame, vocabulary: Vocabulary, max_rows: int, max_chars: int) -> Model:
+    """A model to start from, trained on pieces of a few documents drawn by a hash of their text."""
     drawn = docs.select("text", F.xxhash64("text", F.lit(1)).alias("draw")).filter(F.length("text") > 0)
     begin = F.pmod("draw", F.greatest(F.length("text") - max_chars, F.lit(0)) + 1).cast("int") + 1
     n, size = docs.count(), 1 << 40
@@ -318,6 +320,63 @@ def learn_language(docs: DataFrame, vocabulary: Vocabulary, max_rows: int = 1500
     return train_model(token, borders, _end_number(vocabulary))
 
 
+def _weights(m: Model) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in m])
+
+
+def _with_weights(weights: np.ndarray) -> Model:
+    """The model whose flattened weights these are."""
+    shapes = [p.shape for p in new_model()]
+    parts = np.split(weights.astype(np.float32), np.cumsum([np.prod(x) for x in shapes])[:-1])
+    return Model(*[p.reshape(x) for p, x in zip(parts, shapes)])
+
+
+def _weighted_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the weights of several models, each times the tokens it has read."""
+    total, tokens = None, 0
+    for batch in batches:
+        for weights, n, summed in zip(*[c.to_pylist() for c in batch.columns]):
+            part = np.frombuffer(weights, np.float64) * (1 if summed else n)
+            total, tokens = part if total is None else total + part, tokens + n
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([tokens]), pa.array([True])], names=["weights", "tokens", "summed"])
+
+
+def learn_language(docs: DataFrame, vocabulary: Vocabulary, start_rows: int = 1500, start_chars: int = 8000, block_bytes: int = 8 << 20) -> Model:
+    """Train on all words of all documents, each task on its own, and average the models.
+
+    A first model, from pieces of at most ``start_rows`` documents, gives all
+    tasks a common start.  Every task then reads its whole texts once and goes
+    on training, ``block_bytes`` of text at a time; a model counts as much as
+    the tokens it has read.
+    """
+    first = _first_model(docs, vocabulary, start_rows, start_chars) if start_rows else new_model()
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, first))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v, model = shared.value
+        seen = 0
+        for batch in batches:
+            for _, offsets, data in text_blocks(batch.column(0), block_bytes):
+                tokens, shapes, borders = document_tokens(offsets, data)
+                token, *_ = _model_tokens(v, tokens, shapes)
+                # Many lanes are faster; few give a short block enough updates.
+                lanes = int(np.clip(len(token) // (60 * WINDOW), 16, 1024))
+                updates = -(-len(token) // (lanes * WINDOW))
+                model = train_model(token, borders, _end_number(v), updates, lanes, 0.004, model)
+                seen += len(token)
+        if seen:
+            weights = _weights(model).astype(np.float64).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([weights]), pa.array([seen]), pa.array([False])], names=["weights", "tokens", "summed"])
+
+    schema = "weights binary, tokens long, summed boolean"
+    sums = docs.select("text").mapInArrow(learn, schema).repartition(MODEL_SUMS).mapInArrow(_weighted_sum, schema)
+    rows = sums.collect()
+    if not rows:
+        return first
+    return _with_weights(sum(np.frombuffer(r.weights) for r in rows) / sum(r.tokens for r in rows))
+
+
 def _end_number(v: Vocabulary) -> int:
     at, known = v.find(np.array([END_WORD]).view(np.int64))
     return int(v.head[at[0]]) if known[0] and v.head[at[0]] >= 0 else HEAD
@@ -333,6 +392,9 @@ def score_language(docs: DataFrame, limit: int = COMMON_WORDS) -> DataFrame:
     share of the shape's counts.  Counts of the ``limit`` most frequent words go
     to every task; the other words' counts are joined.
 
+    Repeated rows are learned from and scored each by itself; further columns
+    are left out.
+
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` and ``score``.  Null and empty texts hold
     just the end token.

@@ -8,7 +8,8 @@ from collections import Counter
 
 import pytest
 
-from surfrank.llm.language_model import score_language
+from surfrank.llm import language_model
+from surfrank.llm.language_model import build_vocabulary, count_words, learn_language, score_language
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -49,6 +50,25 @@ def test_base_counts_and_gain_of_the_model(spark, limit):
     assert held and sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)
 
 
+def test_word_order_late_in_long_texts_is_learned(spark):
+    rng = random.Random(7)
+    order = [f"w{i}" for i in range(30)]
+
+    def text():
+        at = rng.randrange(30)
+        return " ".join([*rng.choices(order, k=3000), *[order[(at + k) % 30] for k in range(9000)]])
+
+    docs = spark.createDataFrame([(text(),) for _ in range(80)], "text string").coalesce(2)
+    vocabulary = build_vocabulary(count_words(docs))
+    model = learn_language(docs, vocabulary, start_rows=0, block_bytes=200_000)
+    late = language_model.text_blocks(language_model.pa.array([" ".join(order * 10)]))
+    ((_, offsets, data),) = late
+    words, shapes, borders = language_model.document_tokens(offsets, data)
+    token, *_ = language_model._model_tokens(vocabulary, words, shapes)
+    (score,) = language_model.score_documents(model, token, borders, language_model._end_number(vocabulary))
+    assert score > 0.6 * 300 * math.log10(1 / 30)
+
+
 def test_rows_without_id_and_empty_table(spark):
     got = score_language(spark.createDataFrame([(None, "a b", "x"), (1, "a b", "x")], SCHEMA)).collect()
     assert len(got) == 2 and all(r.n_tokens == 3 and math.isfinite(r.score) for r in got)
