@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surfrank.llm.words import text_blocks
@@ -125,28 +125,21 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 2400) -> Network:
-    """Train on at most ``max_rows`` labelled documents, drawn by a hash of their id.
+def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 2400, max_bytes: int = 32 << 20) -> Network:
+    """Train on whole texts of at most ``max_rows`` labelled documents, drawn by a hash of their id.
 
-    Of a long text, sixteen pieces spread over its whole length are used, so
-    the sample that reaches the driver stays below 10 MB of characters.
+    The sample reaches the driver, so it ends before it exceeds ``max_bytes`` of
+    text.  A text of more than a hundredth of that is never drawn, as it would
+    take the place of many others.  Rows that repeat an id count once.
     """
     usable = labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
     drawn = usable.groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    size = CHUNK + WIDTH
-    gap = (F.length("text") - size) / 15
-    piece = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(15)), lambda i: F.col("text").substr((gap * i).cast("int") + 1, F.lit(size))), "")
-    text = F.when(F.length("text") <= 16 * size, F.col("text")).otherwise(piece)
-    rows = (
-        docs.select("doc_id", "text")
-        .filter(F.col("text").isNotNull())
-        .join(F.broadcast(drawn), "doc_id")
-        .select("doc_id", "quality", text.alias("text"))
-        .groupBy("doc_id", "quality")
-        .agg(F.min("text").alias("text"))
-        .toPandas()
-        .sort_values("doc_id")
-    )
+    size = F.octet_length("text")
+    texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull() & (size <= max_bytes // 100)).join(F.broadcast(drawn), "doc_id")
+    texts = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    # At most max_rows rows come together here.
+    so_far = F.sum(size).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rows = texts.withColumn("so_far", so_far).filter(F.col("so_far") <= max_bytes).drop("so_far").toPandas().sort_values("doc_id")
     return train(rows.text.tolist(), rows.quality.to_numpy())
 
 

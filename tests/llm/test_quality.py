@@ -26,6 +26,21 @@ def test_held_out_texts_are_told_apart(spark):
     assert right >= 0.97 * len(held)
 
 
+def test_one_poor_part_anywhere_in_a_long_text_is_learned(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(300):
+        words = rng.choices(GOOD, k=700)
+        if i % 2 == 0:
+            at = rng.randrange(670)
+            words[at : at + 25] = rng.choices(POOR, k=25)
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    held = score_quality(docs, learn_quality(docs, labels)).filter(is_held_out(F.col("doc_id"))).collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in held) >= 0.95 * len(held)
+
+
 def test_only_good_texts_stay(spark):
     docs, labels = tables(spark)
     odd = spark.createDataFrame([(9001, None, "x"), (9002, "", "x"), (9003, "a", "x"), (None, " ".join(GOOD * 3), "x")], docs.schema)
