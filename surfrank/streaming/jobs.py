@@ -5,7 +5,7 @@ results in Parquet logs below one folder; each micro-batch writes its own
 ``batch_id=<n>`` partition with dynamic overwrite, so a batch that is retried
 after a failure replaces its earlier attempt instead of adding to it, and the
 stream checkpoint makes a restarted job continue after the last committed
-batch.  Current views are aggregates over those logs, so every result depends
+batch.  Growing tables are merged bucket by bucket.  So every result depends
 only on which lines arrived, never on arrival order or batch boundaries.
 
 The ``*_query`` functions run a job over a folder of landed tables until all
@@ -19,11 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surfrank.functions.text import revised_at_of
+from surfrank.functions.text import links_of, revised_at_of
 from surfrank.operators import revisions as V
 from surfrank.operators.extract import extract_titles, page_edges, split_untitled
-from surfrank.session import path_exists, scratch_folder
+from surfrank.operators.graph import in_degree
+from surfrank.plans.link_tables import PAGES
+from surfrank.session import cut_lineage, path_exists, scratch_folder
+from surfrank.sources.keyed_table import KeyedTable
 
+GRAPH_LOG = "page string, dst string, batch_id long"
 LATE_AFTER_SECONDS = 7 * 24 * 3600
 
 
@@ -77,71 +81,77 @@ def _graph_rows(batch: DataFrame):
 # ------------------------------------------------------------- adjacency table
 
 
-class GraphLogs:
-    """New titles, new distinct edges and link occurrence counts, per batch.
+class StreamedGraph:
+    """Titles, edges and adjacency rows kept up to date from a stream of dump lines.
 
-    New-ness is decided against the logs of earlier batches with anti-joins
-    restricted to the batch's own keys, so a batch touches only the rows it
-    could duplicate.
+    Spark's state store remembers which titles and edges have come before, so a
+    batch holds only new ones and never rereads earlier batches.  These are
+    logged, and merged into the adjacency table, of which only the touched
+    buckets are rewritten.  A retried batch writes the same again.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark = spark
         self.folder = folder
-        self.titles = f"{folder}/titles"
-        self.edges = f"{folder}/edges"
-        self.occurrences = f"{folder}/occurrences"
-
-    def handler(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _, kept, _, links = _graph_rows(batch)
-        old_titles = read_log(spark, self.titles, "page string, batch_id long").filter(F.col("batch_id") < batch_id)
-        old_edges = read_log(spark, self.edges, "src string, dst string, batch_id long").filter(F.col("batch_id") < batch_id)
-        titles = kept.select("page").distinct().join(old_titles.select("page"), "page", "left_anti")
-        edges = links.select("src", "dst").distinct().join(old_edges.select("src", "dst"), ["src", "dst"], "left_anti")
-        occ = links.groupBy("dst").agg(F.count("*").alias("occurrences"))
-        append_batch(titles, self.titles, batch_id)
-        append_batch(edges, self.edges, batch_id)
-        append_batch(occ, self.occurrences, batch_id)
-
-    def titles_df(self, spark) -> DataFrame:
-        return read_log(spark, self.titles, "page string, batch_id long").select("page")
-
-    def edges_df(self, spark) -> DataFrame:
-        occ = read_log(spark, self.occurrences, "dst string, occurrences long, batch_id long")
-        edges = read_log(spark, self.edges, "src string, dst string, batch_id long").select("src", "dst")
-        return edges, occ
-
-
-def _run_graph_logs(spark: SparkSession, tables_dir: str, folder: str | None) -> tuple[GraphLogs, str]:
-    folder = folder or scratch_folder(spark, "stream-graph")
-    logs = GraphLogs(folder)
-    run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), logs.handler, f"{folder}/_checkpoint")
-    return logs, folder
+        self.log = f"{folder}/graph"
+        self.table = KeyedTable(spark, f"{folder}/adjacency", "page", "page string, outlinks array<string>", buckets)
+
+    def run(self, stream: DataFrame) -> None:
+        """Take in all lines available now."""
+        kept = split_untitled(extract_titles(stream))[0]
+        targets = F.array_distinct(F.filter(links_of("value"), lambda t: t != F.col("page")))
+        rows = kept.select("page", F.explode(F.concat(F.array(F.lit(None).cast("string")), targets)).alias("dst"))
+        new = rows.dropDuplicates(["page", "dst"])
+        run_until_caught_up(new, self._merge, f"{self.folder}/_checkpoint")
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, self.log, batch_id)
+        new = self.spark.read.schema(GRAPH_LOG).parquet(self.log).filter(F.col("batch_id") == batch_id)
+        grown = new.groupBy("page").agg(F.collect_set("dst").alias("outlinks"))
+        both = self.table.touched_by(grown).unionByName(grown).groupBy("page")
+        merged = both.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("outlinks")))).alias("outlinks"))
+        self.table.replace(cut_lineage(merged))
+
+    def adjacency(self) -> DataFrame:
+        """``(page, outlinks, out_degree)`` of every title so far."""
+        return self.table.rows().select("page", "outlinks", F.size("outlinks").cast("long").alias("out_degree"))
+
+    def titles(self) -> DataFrame:
+        return read_log(self.spark, self.log, GRAPH_LOG).filter("dst is null").select("page")
+
+    def edges(self) -> DataFrame:
+        return read_log(self.spark, self.log, GRAPH_LOG).filter("dst is not null").select(F.col("page").alias("src"), "dst")
+
+
+def _streamed_graph(spark: SparkSession, tables_dir: str, folder: str | None) -> StreamedGraph:
+    graph = StreamedGraph(spark, folder or scratch_folder(spark, "stream-graph"))
+    graph.run(dump_stream(spark, landed_dump(tables_dir)))
+    return graph
 
 
 def stream_build_graph_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Adjacency rows ``(page, outlinks, out_degree)`` maintained from the stream."""
-    from surfrank.operators.graph import build_graph
-
-    logs, _ = _run_graph_logs(spark, tables_dir, folder)
-    edges, _ = logs.edges_df(spark)
-    return build_graph(logs.titles_df(spark), edges)
+    return _streamed_graph(spark, tables_dir, folder).adjacency()
 
 
 def stream_in_degree_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Distinct linking pages per node, maintained from the stream."""
-    from surfrank.operators.graph import in_degree
-
-    logs, _ = _run_graph_logs(spark, tables_dir, folder)
-    edges, _ = logs.edges_df(spark)
-    return in_degree(logs.titles_df(spark), edges)
+    graph = _streamed_graph(spark, tables_dir, folder)
+    return in_degree(graph.titles(), graph.edges())
 
 
 def stream_red_links_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Linked titles without a page; a target drops out once its page arrives."""
-    logs, _ = _run_graph_logs(spark, tables_dir, folder)
-    edges, occ = logs.edges_df(spark)
-    titles = logs.titles_df(spark)
+    graph = _streamed_graph(spark, tables_dir, folder)
+    titles, edges, path = graph.titles(), graph.edges(), f"{graph.folder}/occurrences"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        links = page_edges(split_untitled(extract_titles(batch))[0])
+        append_batch(links.groupBy("dst").agg(F.count("*").alias("occurrences")), path, batch_id)
+
+    run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), count, f"{graph.folder}/_checkpoint_occurrences")
+    occ = read_log(spark, path, "dst string, occurrences long, batch_id long")
     rows = (
         titles.select("page", F.lit(1).alias("t"), F.lit(0).alias("s"), F.lit(0).cast("long").alias("o"))
         .unionByName(edges.select(F.col("dst").alias("page"), F.lit(0).alias("t"), F.lit(1).alias("s"), F.lit(0).cast("long").alias("o")))
@@ -159,17 +169,17 @@ def stream_red_links_query(spark: SparkSession, tables_dir: str, folder: str | N
 def stream_current_pages_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Newest revision per title, merged batch by batch; late or repeated lines cannot win."""
     folder = folder or scratch_folder(spark, "stream-current")
-    log = f"{folder}/candidates"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    current = KeyedTable(spark, f"{folder}/current", "title", PAGES, buckets)
 
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        revs = V.line_revisions(split_untitled(extract_titles(batch))[0])
-        # Keep only the batch's best line per title; the view takes the best over batches.
-        append_batch(V.merge_current_pages(None, revs), log, batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        revisions = V.line_revisions(split_untitled(extract_titles(batch))[0])
+        newest = cut_lineage(V.merge_current_pages(None, revisions))
+        merged = V.merge_current_pages(current.touched_by(newest), newest.withColumnRenamed("title", "page"))
+        current.replace(cut_lineage(merged))
 
-    run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), handler, f"{folder}/_checkpoint")
-    cands = spark.read.parquet(log).drop("batch_id")
-    merged = V.merge_current_pages(None, cands.withColumnRenamed("title", "page"))
-    return merged.select("title", "line_id", "page_id", "revised_at", "outlinks")
+    run_until_caught_up(dump_stream(spark, landed_dump(tables_dir)), merge, f"{folder}/_checkpoint")
+    return current.rows().select("title", "line_id", "page_id", "revised_at", "outlinks")
 
 
 # ------------------------------------------------------------- validation
