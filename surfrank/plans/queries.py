@@ -17,6 +17,7 @@ from surfrank.operators import revisions as V
 from surfrank.operators import runs as R
 from surfrank.operators import sketch as K
 from surfrank.operators import state as S
+from surfrank.operators.closeness import page_closeness
 from surfrank.operators.related import related_pages
 from surfrank.operators.search import search_index, write_search_index
 from surfrank.operators.structure import link_structure
@@ -245,6 +246,7 @@ def restartable_ranking_query(spark, tables_dir):
         F.lit(final.converged).alias("converged"),
     ).write.parquet(f"{folder}/final")
     restarted.publish(f"{folder}/ranking")
+    run.clean_up()
     return spark.read.parquet(f"{folder}/final")
 
 
@@ -292,10 +294,21 @@ def link_structure_query(spark, tables_dir):
     return link_structure(g.titles, g.edges)
 
 
+def current_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each title's newest revision with its links, stored for repeated use."""
+    revisions = V.line_revisions(dump_graph(spark, tables_dir).kept)
+    return cut_lineage(V.merge_current_pages(None, revisions))
+
+
 def related_pages_query(spark, tables_dir):
     """For each page, the ten others that share most of its linking pages."""
-    revisions = V.line_revisions(dump_graph(spark, tables_dir).kept)
-    return related_pages(cut_lineage(V.merge_current_pages(None, revisions)))
+    return related_pages(current_pages(spark, tables_dir))
+
+
+def page_closeness_query(spark, tables_dir):
+    """How few clicks lead to each page from all that can reach it."""
+    g = stored_graph(spark, tables_dir)
+    return page_closeness(G.node_set(g.titles, g.edges), g.edges)
 
 
 def topic_sensitive_rank_query(spark, tables_dir):
@@ -379,7 +392,7 @@ def write_rank_state_query(spark, tables_dir):
     """Write every saved state to its own folder and return the written lines."""
     states = saved_states(spark, tables_dir)
     folder = scratch_folder(spark, "states")
-    ST.write_rank_state(states, folder, partition_by=STATE_KEYS)
+    ST.replace_state_folder(spark, states, folder, None, partition_by=STATE_KEYS)
     written = spark.read.text(folder)
     back = ST.parse_state_lines(written).select(*STATE_KEYS, "page", "value")
     return back

@@ -119,15 +119,15 @@ def write_rank_state_split(state: DataFrame, path: str, quarantine_path: str) ->
     write_rank_state(state.filter(~unsafe_state_row()), path)
 
 
-def replace_state_folder(spark: SparkSession, state: DataFrame, folder: str, previous: str | None) -> None:
-    """Write ``state`` to ``folder``, then drop ``previous``.
+def replace_state_folder(spark: SparkSession, state: DataFrame, folder: str, previous: str | None, partition_by: list[str] | None = None) -> None:
+    """Write ``state`` to ``folder``, then drop ``previous``, which the same job must have written.
 
     The new folder is written under a temporary name and moved into place
     only when complete, so a reader never sees a half-written state and the
     previous step stays available until its successor exists.
     """
     pending = folder.rstrip("/") + ".pending"
-    write_rank_state(state, pending)
+    write_rank_state(state, pending, partition_by)
     if path_exists(spark, folder):
         raise FileExistsError(folder)
     rename_folder(spark, pending, folder)

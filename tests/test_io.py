@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surfrank.sources.dump import read_page_dump
 from surfrank.sources.ranking import read_ranking_files, write_ranking
-from surfrank.sources.state import read_rank_state, read_rank_state_files, write_rank_state
+from surfrank.sources.state import read_rank_state, read_rank_state_files, replace_state_folder, write_rank_state
 
 
 def test_page_dump_custom_separator(spark, scratch):
@@ -78,3 +78,16 @@ def test_state_reader_tolerates_tabs_and_skips_malformed(spark):
     df = spark.createDataFrame(lines, "state_line_id long, run_id long, step int, value string")
     got = {r.page: (r.rank, r.prev_rank, list(r.outlinks)) for r in read_rank_state(df).collect()}
     assert got == {"A": (0.5, 0.4, ["B", "C"]), "D": (0.001, 20.0, [])}
+
+
+def test_previous_state_stays_until_the_next_is_complete(spark, scratch):
+    columns = "page string, rank double, prev_rank double, outlinks array<string>"
+    first = spark.createDataFrame([("A", 0.15, 0.15, ["B"])], columns)
+    replace_state_folder(spark, first, f"{scratch}/step1", None)
+    # The second page's name is made up so that writing the state is cut off.
+    cut_off = spark.createDataFrame([("A", 0.2, 0.15, ["B"]), ("tab\there", 0.2, 0.15, [])], columns)
+    with pytest.raises(Exception):
+        replace_state_folder(spark, cut_off, f"{scratch}/step2", f"{scratch}/step1")
+    assert not os.path.exists(f"{scratch}/step2") and read_rank_state_files(spark, f"{scratch}/step1").count() == 1
+    replace_state_folder(spark, first, f"{scratch}/step3", f"{scratch}/step1")
+    assert not os.path.exists(f"{scratch}/step1") and read_rank_state_files(spark, f"{scratch}/step3").count() == 1
