@@ -16,6 +16,8 @@ from surfrank.llm.words import text_blocks
 WIDTH = 4
 FILTERS = 16
 CHUNK = 256
+# Each byte scored at once takes 128 bytes of memory.
+SCORE_BYTES = 1 << 18
 
 
 class Network(NamedTuple):
@@ -74,7 +76,7 @@ def _features(net: Network, offsets: np.ndarray, data: np.ndarray):
 def score_texts(net: Network, column: pa.Array) -> np.ndarray:
     """Probability of good quality for each text, from all of its bytes."""
     out = np.empty(len(column))
-    for first, offsets, data in text_blocks(column):
+    for first, offsets, data in text_blocks(column, SCORE_BYTES):
         features, _ = _features(net, offsets, data)
         out[first : first + len(features)] = 1 / (1 + np.exp(-(features @ net.weights + net.intercept[0])))
     return out
