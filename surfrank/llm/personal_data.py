@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 # Kinds with a fixed shape and check, then the looser ones that only the classifier can add.
 KINDS = ("email", "ip", "card", "phone")
-LOOSE_KINDS = {"email": "spelled_email", "phone": "local_phone"}
+LOOSE_KINDS = {"email": "spelled_email", "phone": "local_phone", "secret": "secret"}
+MODEL_KINDS = (*KINDS, "secret")
 
 EMAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 EMAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -27,11 +29,24 @@ LOOSE = {
     "email": re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}\s?[(\[]\s?at\s?[)\]]\s?[\w-]{1,63}(?:\s?(?:\.|[(\[]\s?dot\s?[)\]])\s?[\w-]{2,63}){1,4}"),
     "phone": re.compile(r"(?<![\w.+(-])(?:\([0-9]{3}\)\s?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"),
 }
+SPELLED_AT = re.compile(r"[(\[]\s?at\s?[)\]]")
+
+# A value assigned to a name that announces a credential.
+ASSIGNED = re.compile(r"[:=](?=\s?[\"']?([^\s\"',;]{8,}))")
+SECRET_NAME = re.compile(r"(?:password|passwd|pwd|secret|token|api[_ -]?key|access[_ -]?key)[\"']?\s?\Z", re.I)
+# Keys that services mark with a prefix of their own, and the first line of private key files.
+KEY_MARKS = ("AKIA", "ASIA", "gho_", "ghp_", "ghr_", "ghs_", "ghu_", "glpat-", "xox", "sk-", "sk_", "AIza", "-----BEGIN ")
+MARKED_KEY = re.compile(
+    r"\b(?:A[KS]IA[A-Z0-9]{16}\b|gh[oprsu]_[A-Za-z0-9]{36}|glpat-[\w-]{20}|xox[abprs]-[\w-]{10,}|sk[-_][\w-]{20,}|AIza[\w-]{35})"
+    r"|-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"
+)
 
 # Gazetteers: common top-level domains and words that announce or rule out a kind.
 TOP_DOMAINS = frozenset("com org net edu gov int info io co de fr es it nl eu uk us ca au ch at be pl se no dk fi pt br mx in jp cn".split())
 CONTACT = re.compile(r"\b(?:e-?mail|contact|call|phone|tel|mobile|fax|write to|reach|card|visa|paid with|ip|host|address|server)\b", re.I)
 OTHER = re.compile(r"\b(?:order|invoice|version|isbn|issn|doi|page|serial|part no|build|release|token|hash|commit)\b", re.I)
+CREDENTIAL = re.compile(r"(?:password|passwd|pwd|secret|token|key|credential|login)", re.I)
+PLACEHOLDER = re.compile(r"\b(?:example|placeholder|changeme|dummy|checksum|commit)\b", re.I)
 NEAR = 40
 
 
@@ -77,6 +92,19 @@ def shaped_spans(text: str) -> list[tuple[Span, bool]]:
     return sorted(found, key=lambda s: (s[0].start, KINDS.index(s[0].kind)))
 
 
+def _secrets(text: str) -> list[Span]:
+    """Values assigned to names of credentials, and marked keys, where they don't overlap."""
+    found = [m.span(1) for m in ASSIGNED.finditer(text) if SECRET_NAME.search(text, max(0, m.start() - 16), m.start())]
+    if any(mark in text for mark in KEY_MARKS):
+        found += [m.span() for m in MARKED_KEY.finditer(text)]
+    spans, done = [], 0
+    for start, end in sorted(found):
+        if start >= done:
+            spans.append(Span(start, end, "secret"))
+            done = end
+    return spans
+
+
 def candidates(text: str) -> tuple[list[Span], list[tuple[Span, int]]]:
     """The spans that pass their kind's check, and other candidates with its vote.
 
@@ -87,9 +115,28 @@ def candidates(text: str) -> tuple[list[Span], list[tuple[Span, int]]]:
     strict = [span for span, passes in shaped if passes]
     others = [(span, -1) for span, passes in shaped if not passes]
     for kind, pattern in LOOSE.items():
-        if kind != "email" or "at" in text:
+        if kind != "email" or SPELLED_AT.search(text):
             others += [(Span(*m.span(), kind), 0) for m in pattern.finditer(text)]
-    return strict, [(s, vote) for s, vote in others if all(s.end <= t.start or s.start >= t.end for t in strict)]
+    others += [(span, 0) for span in _secrets(text)]
+    free = _outside(strict)
+    return strict, [(s, vote) for s, vote in others if free(s)]
+
+
+def _outside(spans: list[Span]) -> Callable[[Span], bool]:
+    """A test whether a span touches none of ``spans``, which are sorted by start."""
+    starts, ends = [], []
+    for s in spans:
+        if ends and s.start < ends[-1]:
+            ends[-1] = max(ends[-1], s.end)
+        else:
+            starts.append(s.start)
+            ends.append(s.end)
+
+    def free(span: Span) -> bool:
+        before = bisect_left(starts, span.end)
+        return not before or ends[before - 1] <= span.start
+
+    return free
 
 
 def votes(text: str, span: Span, check: int) -> tuple[int, ...]:
@@ -106,16 +153,20 @@ def votes(text: str, span: Span, check: int) -> tuple[int, ...]:
         known = -1 if body.startswith(("0.", "127.", "255.")) else 1
     elif span.kind == "card":
         known = 1 if body[0] in "3456" else -1
+    elif span.kind == "secret":
+        mixed = re.search(r"[0-9]", body) and re.search(r"[A-Za-z]", body)
+        known = 1 if MARKED_KEY.match(body) or (mixed and len(set(body)) >= 6) else -1
     else:
         digits = re.sub(r"\D", "", body)
         known = -1 if len(set(digits)) < 3 else 1
     before = text[max(0, span.start - NEAR) : span.start]
+    announces, denies = (CREDENTIAL, PLACEHOLDER) if span.kind == "secret" else (CONTACT, OTHER)
     joined = text[span.start - 1 : span.start].isalnum() or text[span.end : span.end + 1].isalnum()
     return (
         check,
         known,
-        1 if CONTACT.search(before) else 0,
-        -1 if OTHER.search(before) else 0,
+        1 if announces.search(before) else 0,
+        -1 if denies.search(before) else 0,
         -1 if joined else 0,
     )
 
@@ -131,8 +182,8 @@ class SpanModel(NamedTuple):
 
 def _inputs(patterns: list[tuple]) -> np.ndarray:
     """One column per kind, then one per labeler and kind of vote."""
-    rows = [[1.0 * (p[0] == k) for k in KINDS] + [1.0 * (v == s) for v in p[1:] for s in (1, -1)] for p in patterns]
-    return np.array(rows).reshape(len(patterns), len(KINDS) + 10)
+    rows = [[1.0 * (p[0] == k) for k in MODEL_KINDS] + [1.0 * (v == s) for v in p[1:] for s in (1, -1)] for p in patterns]
+    return np.array(rows).reshape(len(patterns), len(MODEL_KINDS) + 10)
 
 
 def weigh_labelers(patterns: list[tuple], counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -148,10 +199,14 @@ def weigh_labelers(patterns: list[tuple], counts: np.ndarray, rounds: int = 50)
         logit = np.log((counts @ belief + 1) / (counts @ (1 - belief) + 1))
         total = np.full(len(patterns), logit)
         for j in range(ballots.shape[1]):
-            for vote in (1, 0, -1):
+            # Looser shapes have no check, so the check's silence is no evidence.
+            opinions = (1, 0, -1) if j else (1, -1)
+            heard = np.isin(ballots[:, j], opinions)
+            yes_all, no_all = (counts * belief)[heard].sum(), (counts * (1 - belief))[heard].sum()
+            for vote in opinions:
                 cast = ballots[:, j] == vote
-                yes = ((counts * belief)[cast].sum() + 1) / (counts @ belief + 3)
-                no = ((counts * (1 - belief))[cast].sum() + 1) / (counts @ (1 - belief) + 3)
+                yes = ((counts * belief)[cast].sum() + 1) / (yes_all + len(opinions))
+                no = ((counts * (1 - belief))[cast].sum() + 1) / (no_all + len(opinions))
                 total[cast] += np.log(yes / no)
         belief = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
     return belief
@@ -160,7 +215,7 @@ def weigh_labelers(patterns: list[tuple], counts: np.ndarray, rounds: int = 50)
 def train_span_model(patterns: list[tuple], counts: np.ndarray, steps: int = 2000) -> SpanModel:
     """Fit the final classifier to the weighed votes by gradient descent."""
     x = _inputs(patterns)
-    weights = np.zeros(len(KINDS) + 10)
+    weights = np.zeros(len(MODEL_KINDS) + 10)
     if not len(patterns):
         return SpanModel(weights)
     share = np.log1p(counts) / np.log1p(counts).sum()
@@ -200,8 +255,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Spans of personal data in each whole text.
 
     Matches that pass their kind's check always count.  Looser shapes are added
-    as ``spelled_email`` and ``local_phone`` where the trained classifier
-    accepts their votes; matches that fail the check only serve it as evidence.
+    as ``spelled_email``, ``local_phone`` and ``secret`` (passwords, tokens and
+    keys) where the trained classifier accepts their votes; matches that fail the check only serve it as evidence.
 
     Returns ``doc_id``, ``base`` (checked matches) and ``spans`` (all), as
     ``kind:start:end`` joined by commas in order of start and kind; offsets are

@@ -1,7 +1,8 @@
-"""Personal data in made-up texts; all names and numbers here are invented."""
+"""Personal data in made-up texts; all names, numbers and keys here are invented."""
 
 import random
 import re
+import time
 
 from surfrank.llm.personal_data import candidates, find_personal_data, learn_personal_data
 
@@ -49,6 +50,25 @@ def test_looser_shapes_are_added_and_strict_ones_stay(spark):
     assert got[80].spans == got[81].spans == got[83].spans == "" and got[82].base == "email:5:11"
 
 
+def test_assigned_and_marked_secrets_are_added(spark):
+    # Invented credentials, made up for this test.
+    texts = [f"word then password={i:x}f7ab90c51d2 and more" for i in range(5000, 5040)]
+    texts += ["word AKIA" + "Z1Y2X3W4V5U6T7S8 more", "the password: changeme!!", "a ratio of 3:1 = little, password = short"]
+    texts += [f"mail name{i}@site{i}.example.com today" for i in range(40)] + [f"no. {i}234567812345678 sold" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_personal_data(docs, learn_personal_data(docs)).collect()}
+    assert all(got[i] == f"secret:19:{texts[i].index(' and more')}" for i in range(40))
+    assert got[40] == "secret:5:25" and got[42] == ""
+
+
+def test_time_grows_with_the_text():
+    # Checking every candidate against every passed span would take minutes here.
+    text = "a1@b.co 555 123-4567 " * 40_000
+    start = time.monotonic()
+    strict, others = candidates(text)
+    assert len(strict) == len(others) == 40_000 and time.monotonic() - start < 30
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(docs, learn_personal_data(docs)).count() == 0
