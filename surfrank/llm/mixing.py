@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from surfrank.llm.joins import broadcast_if_small
 from surfrank.session import cut_lineage
 
+# Words of a text whose preference is one half.
+HALF_LIKED = 100
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -60,14 +62,21 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how often the mix takes each document.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``.  A document's expected
-    number of copies is its source's target over the source's size, scaled by
-    the optional ``preference`` column (0 or more, null as 0) over its weighted
-    mean in the source.  The whole part of that number is certain.  The
-    fraction is its inclusion probability in a Pareto sample: documents are
-    ranked by the odds of a random number over the inclusion odds, and taken
-    from the top until the words still missing to the target are filled.  The
-    sample's size is thus fixed in words, to within half a document.
+    ``docs`` needs ``doc_id``, ``text`` and ``source``.  A source's target over
+    its size is the mean number of copies of its documents.  The whole part of
+    that number is certain for each.  The fraction is the mean probability of
+    one copy more, which a document's preference raises or lowers: by up to
+    the distance to 0 or 1, whichever is nearer, so that the mean stays and no
+    probability leaves that range.  The preference lies between 0 and 1; by
+    default it grows with a text's length, so that scraps give way to texts
+    with context, and is one half at ``HALF_LIKED`` words.  The column named by
+    ``preference`` replaces it (null as 0, values outside are moved to the
+    nearer end).
+
+    The extra copies are a Pareto sample: documents are ranked by the odds of a
+    random number over their inclusion odds, and taken from the top until the
+    words still missing to the target are filled.  The sample's size is thus
+    fixed in words, to within half a document.
 
     Returns the columns of ``docs`` plus ``size``, ``source_size``, ``target``
     and ``copies``; columns of those names in the input are replaced.  Random
@@ -85,22 +94,29 @@ def mix_sources(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.col("source"),
         word_count(F.col("text")).alias("size"),
-        (F.coalesce(F.col(f"`{preference}`").cast("double"), F.lit(0.0)) if preference else F.lit(1.0)).alias("liking"),
+        *([F.col(f"`{preference}`").cast("double").alias("given")] if preference else []),
     )
+    liking = F.coalesce("given", F.lit(0.0)) if preference else F.col("size") / (F.col("size") + float(HALF_LIKED))
+    sized = sized.withColumn("liking", F.greatest(F.lit(0.0), F.least(F.lit(1.0), liking)))
     sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("liking")).alias("liked"))
     sums = cut_lineage(sums)
     targets = source_targets(sums.select("source", "source_size"), weights, budget, max_copies)
-    per_word = targets.join(sums.select(F.col("source").alias("s"), "liked"), F.col("source").eqNullSafe(F.col("s"))).select(
-        F.col("source").alias("s"), "source_size", "target", F.coalesce(F.try_divide("target", "liked"), F.lit(0.0)).alias("per_word")
+    means = targets.join(sums.select(F.col("source").alias("s"), "liked"), F.col("source").eqNullSafe(F.col("s"))).select(
+        F.col("source").alias("s"),
+        "source_size",
+        "target",
+        F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("mean_copies"),
+        F.coalesce(F.try_divide("liked", "source_size"), F.lit(0.0)).alias("mean_liking"),
     )
-    per_word = broadcast_if_small(cut_lineage(per_word))
+    means = broadcast_if_small(cut_lineage(means))
 
-    expected = F.least(F.col("per_word") * F.col("liking"), F.lit(float(max_copies)))
+    fraction = F.col("mean_copies") - F.floor("mean_copies")
+    chance = fraction + F.least(fraction, 1 - fraction) * (F.col("liking") - F.col("mean_liking"))
     digest = F.xxhash64(F.lit(seed), F.col("row.doc_id"), F.col("row.text"))
     ranked = (
-        sized.join(per_word, F.col("source").eqNullSafe(F.col("s")))
-        .withColumn("certain", F.floor(expected))
-        .withColumn("chance", expected - F.floor(expected))
+        sized.join(means, F.col("source").eqNullSafe(F.col("s")))
+        .withColumn("certain", F.floor("mean_copies"))
+        .withColumn("chance", chance)
         .withColumn("draw", (F.shiftrightunsigned(digest, 11) + 0.5) / float(1 << 53))
         .withColumn("odds", F.col("draw") / (1 - F.col("draw")) * (1 - F.col("chance")) / F.greatest("chance", F.lit(1e-300)))
         .withColumn("place", F.struct("odds", F.col("row.doc_id").alias("id"), digest.alias("digest")))

@@ -47,6 +47,25 @@ def test_sources_meet_their_targets(spark):
     assert {r.copies for r in out} <= {0, 1, 2}
 
 
+@pytest.mark.parametrize("budget", [0.4, 1.7])
+def test_preferred_documents_are_taken_more_often(spark, budget):
+    rows = [(i, "w " * 10, "web", i % 2 * 1.0) for i in range(20_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, liked double")
+    out = mix_sources(frame, budget=budget, preference="liked").collect()
+    assert sum(r["size"] * r.copies for r in out) == pytest.approx(budget * 200_000, abs=10)
+    mean, shift = budget, min(budget % 1, 1 - budget % 1) / 2
+    for liked, wanted in ((0, mean - shift), (1, mean + shift)):
+        copies = [r.copies for r in out if r.liked == liked]
+        assert sum(copies) / len(copies) == pytest.approx(wanted, abs=0.02)
+
+
+def test_long_texts_are_preferred_by_default(spark):
+    rows = [(i, "w " * (5 if i % 2 else 500), "web") for i in range(4000)]
+    out = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), budget=0.5).collect()
+    short, long = (sum(r.copies for r in out if r["size"] == size) for size in (5, 500))
+    assert long > 1.5 * short
+
+
 def test_runs_agree_however_rows_are_dealt(spark):
     frame = spark.createDataFrame(sample_rows(), SCHEMA)
     first, second = (
