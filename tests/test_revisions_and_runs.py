@@ -8,6 +8,7 @@ from surfrank.operators.graph import link_graph, title_variant_groups
 from surfrank.operators.revisions import line_revisions, merge_current_pages, revision_link_changes
 from surfrank.operators.runs import compare_rankings, latest_finished_run, validate_rank_state
 from surfrank.operators.state import rank_step_dangling
+from surfrank.plans.queries import rank_current_revisions_query
 from surfrank.plans.ranking import convergence_trace, normalized_ranks, pagerank, rank_history, top_ranked
 
 from .helpers import FARM, TOWN, dump_of, expected_ranks, pages_of
@@ -97,3 +98,13 @@ def test_reports_of_a_ranking(spark):
     assert {r.page: r.share for r in normalized_ranks(result).collect()} == pytest.approx({p: r / sum(final.values()) for p, r in final.items()})
     trace = convergence_trace(spark, result).collect()
     assert [(t.step, t.n_nodes, t.checked) for t in trace] == [(k, 4, k == 4) for k in range(1, steps + 1)]
+
+
+def test_ranking_of_current_revisions_ignores_older_links(spark, scratch):
+    rows = [revision(i, title, "2024-06-01T00:00:00Z", *links) for i, (title, links) in enumerate(FARM.items())]
+    rows += [revision(50 + i, title, "2024-05-01T00:00:00Z", "Field", "Gone", loaded=9) for i, title in enumerate(FARM)]
+    spark.createDataFrame(rows, "line_id long, value string, loaded_at timestamp").write.parquet(f"{scratch}/dump_lines.parquet")
+    got = rank_current_revisions_query(spark, scratch).collect()
+    wanted = expected_ranks(FARM, 100)[0]
+    assert {r.page: r.rank for r in got} == pytest.approx(wanted)
+    assert [r.rank for r in got] == sorted((r.rank for r in got), reverse=True)
