@@ -24,6 +24,7 @@ from surfrank.operators.structure import link_structure
 from surfrank.plans import ranking as P
 from surfrank.plans.link_tables import LinkTables, apply_monthly_loads
 from surfrank.plans.saved_run import SavedRun
+from surfrank.plans.stored_ranks import StoredRanks
 from surfrank.plans.topics import largest_categories, topic_ranks
 from surfrank.session import cut_lineage, scratch_folder
 from surfrank.sources import ranking as RK
@@ -326,6 +327,19 @@ def refresh_link_tables_query(spark, tables_dir):
     return tables.changes().select(F.to_date("load").alias("month"), "src", "dst", "change")
 
 
+def update_ranks_after_load_query(spark, tables_dir, loaded_from: str = "2026-05-01T00:00:00Z"):
+    """Each page's rank before and after the lines landed from ``loaded_from`` on joined the stored graph."""
+    lines = table(spark, tables_dir, "dump_lines")
+    late = F.col("loaded_at") >= F.lit(loaded_from).cast("timestamp")
+    folder = scratch_folder(spark, "stored-ranks")
+    stored = StoredRanks(spark, folder)
+    stored.apply(lines.filter(~late))
+    previous = stored.ranks().withColumnRenamed("pagerank", "previous_pagerank")
+    updated = StoredRanks(spark, folder)
+    updated.apply(lines.filter(late))
+    return updated.ranks().join(previous, "page", "left").select("page", "previous_pagerank", "pagerank")
+
+
 # ---------------------------------------------------------------- saved states
 
 
