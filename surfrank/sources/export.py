@@ -45,7 +45,9 @@ def import_export(spark: SparkSession, path: str | list[str], output_path: str)
     A page reaches from ``<page>`` to the next ``</page>`` with no other
     ``<page>`` between.  Its line feeds and carriage returns become spaces;
     text outside pages is dropped.  Each file's pages go to a folder of their
-    own, ``pages/source_file=...``.  The result does not depend on where files are split.
+    own, ``pages/file=...``, named by a digest of the file's path, since a path
+    may be longer than a folder's name can be; the table ``files`` gives the
+    path of each.  The result does not depend on where files are split.
 
     Only a file's last record can lack its end.  It does if the records, each
     with an end, would make more bytes than the file has.  So a compressed file
@@ -57,7 +59,10 @@ def import_export(spark: SparkSession, path: str | list[str], output_path: str)
     files = records.groupBy("source_file").agg(F.max("place").alias("last"), (F.sum("bytes") > F.max("file_bytes")).alias("cut"))
     records = records.join(files, "source_file").withColumn("closed", ~(F.col("cut") & (F.col("place") == F.col("last"))))
     pages = records.filter(F.col("closed") & F.col("value").isNotNull())
-    pages.select("source_file", F.translate("value", "\r\n", "  ").alias("value")).write.partitionBy("source_file").text(f"{base}/pages")
+    digest = F.sha2("source_file", 256).alias("file")
+    pages.select(digest, F.translate("value", "\r\n", "  ").alias("value")).write.partitionBy("file").text(f"{base}/pages")
+    files.select(digest, "source_file").write.parquet(f"{base}/files")
     never_closed = records.agg(F.sum(F.col("opened") - (F.col("closed") & F.col("value").isNotNull()).cast("int"))).first()[0]
-    written = spark.read.schema("value string, source_file string").text(f"{base}/pages")
-    return ImportedExport(written.select("source_file", "value"), int(never_closed or 0))
+    written = spark.read.schema("value string, file string").text(f"{base}/pages")
+    named = written.join(spark.read.parquet(f"{base}/files"), "file")
+    return ImportedExport(named.select("source_file", "value"), int(never_closed or 0))
