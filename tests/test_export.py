@@ -1,5 +1,6 @@
 """Import of made-up XML exports whose pages span lines, at several split sizes."""
 
+import os
 import re
 
 import pytest
@@ -40,3 +41,12 @@ def test_import_does_not_depend_on_splits(spark, scratch, split_bytes):
         assert sorted(r.value for r in rows if r.source_file.endswith(name)) == sorted(pages)
     assert len(rows) == sum(len(p) for p, _ in expected.values())
     assert got.never_closed == sum(n for _, n in expected.values())
+
+
+def test_import_of_a_file_with_a_long_path(spark, scratch):
+    folder = f"{scratch}/{'a' * 150}/{'b' * 150}"
+    os.makedirs(folder)
+    with open(f"{folder}/wiki.xml", "w") as f:
+        f.write("<page>\n<title>A</title>\n</page>\n")
+    got = import_export(spark, folder, f"{scratch}/out").pages.collect()
+    assert [(r.source_file.endswith(f"{folder}/wiki.xml"), r.value) for r in got] == [(True, "<page> <title>A</title> </page>")]
