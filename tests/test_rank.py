@@ -113,3 +113,19 @@ def test_each_bucket_of_the_edge_table_has_one_file(spark):
     lines = [page(f"P{i}", f"P{i * 7 % 300}", f"P{i * 11 % 300}") for i in range(300)]
     res = pagerank(link_graph(dump_of(spark, lines).repartition(6)), 1, buckets=4)
     assert len(spark.table(res.store.tables["edges_normal"]).inputFiles()) <= 4
+
+
+def test_pages_with_the_same_number_are_numbered_anew(spark, monkeypatch):
+    from surfrank.plans import engine
+
+    wide = engine.node_number
+    monkeypatch.setattr(engine, "node_number", lambda page, seed: wide(page, seed) if seed else wide(page, seed) % 2)
+    res = pagerank(link_graph(dump_of(spark, pages_of(FARM))), 5)
+    assert ranks(res) == pytest.approx(expected_ranks(FARM, 5)[0], rel=1e-12)
+    assert "names1" in res.store.tables and "names0" not in res.store.tables
+
+
+def test_steps_store_no_page_names(spark):
+    res = pagerank(link_graph(dump_of(spark, pages_of(TOWN))), 2)
+    tables = {name: dict(spark.table(table).dtypes) for name, table in res.store.tables.items()}
+    assert [name for name, columns in tables.items() if "string" in columns.values()] == ["names0"]
