@@ -6,14 +6,11 @@ import pytest
 
 from surfrank.operators.closeness import page_closeness
 from surfrank.operators.redirects import resolve_redirects
+from surfrank.plans.engine import TableStore
 
 
-def test_closeness_is_near_a_breadth_first_search(spark):
-    rng = random.Random(5)
-    names = [f"p{i}" for i in range(400)]
-    links = {p: set(rng.choices(names[:300], k=rng.choice([0, 1, 4]))) - {p} for p in names}
-    chain = [f"c{i}" for i in range(15)]
-    links |= {a: {b} for a, b in zip(chain, chain[1:])} | {chain[-1]: {"p0"}}
+def searched(links):
+    """Exact closeness by a breadth-first search from every page."""
     exact = dict.fromkeys(links, 0.0)
     for start in links:
         seen, edge, clicks = {start}, {start}, 0
@@ -22,6 +19,16 @@ def test_closeness_is_near_a_breadth_first_search(spark):
             seen |= edge
             for t in edge:
                 exact[t] += 1 / clicks
+    return exact
+
+
+def test_closeness_is_near_a_breadth_first_search(spark):
+    rng = random.Random(5)
+    names = [f"p{i}" for i in range(400)]
+    links = {p: set(rng.choices(names[:300], k=rng.choice([0, 1, 4]))) - {p} for p in names}
+    chain = [f"c{i}" for i in range(15)]
+    links |= {a: {b} for a, b in zip(chain, chain[1:])} | {chain[-1]: {"p0"}}
+    exact = searched(links)
     nodes = spark.createDataFrame([(p,) for p in links], "page string")
     edges = spark.createDataFrame([(p, t) for p, ts in links.items() for t in ts], "src string, dst string")
     got = {r.page: r.closeness for r in page_closeness(nodes, edges).collect()}
@@ -29,6 +36,27 @@ def test_closeness_is_near_a_breadth_first_search(spark):
     assert got == pytest.approx(exact, rel=0.1)
 
 
+def test_only_pages_that_few_reach_keep_sketches(spark, monkeypatch):
+    rng = random.Random(6)
+    core, chain = [f"p{i}" for i in range(1500)], [f"c{i}" for i in range(4)]
+    links = {p: {core[(i + 1) % 1500], *rng.choices(core, k=2)} - {p} for i, p in enumerate(core)}
+    links |= {a: {b} for a, b in zip(chain, chain[1:])} | {chain[-1]: {"p0"}}
+    sketched, original = set(), TableStore.save
+
+    def save(self, df, name, by):
+        saved = original(self, df, name, by)
+        if "binary" in dict(saved.dtypes).values():
+            sketched.add(saved.count())
+        return saved
+
+    monkeypatch.setattr(TableStore, "save", save)
+    nodes = spark.createDataFrame([(p,) for p in links], "page string")
+    edges = spark.createDataFrame([(p, t) for p, ts in links.items() for t in ts], "src string, dst string")
+    got = {r.page: r.closeness for r in page_closeness(nodes, edges).collect()}
+    assert got == pytest.approx(searched(links), rel=0.1)
+    assert sketched == {len(chain)}
+
+
 def test_redirects_chains_and_loops(spark):
     chain = [f"r{i}" for i in range(21)]
     redirects = dict(zip(chain, chain[1:])) | {"r20": "End", "x": "y", "y": "z", "z": "x", "into": "x", "back": "Page"}
