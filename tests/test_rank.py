@@ -109,6 +109,14 @@ def test_warm_start_from_the_same_ranks_stops_at_the_first_test(spark):
     assert warm.final_step[()] == 4 and warm.converged[()]
 
 
+def test_warm_start_settles_early_on_a_wiki_with_many_dead_ends(spark):
+    wiki = {f"P{i}": [f"P{(i * 3 + 1) % 20}", f"red{i}", f"red{i + 1}"] for i in range(20)}
+    g = link_graph(dump_of(spark, pages_of(wiki)))
+    warm = warm_start(g, spark.createDataFrame([("P1", 0.9), ("P4", 0.4)], "page string, rank double"))
+    assert warm.converged[()] and warm.final_step[()] <= 10
+    assert ranks(warm) == pytest.approx(expected_ranks(wiki, 400, test=False)[0], rel=0.01)
+
+
 def test_each_bucket_of_the_edge_table_has_one_file(spark):
     lines = [page(f"P{i}", f"P{i * 7 % 300}", f"P{i * 11 % 300}") for i in range(300)]
     res = pagerank(link_graph(dump_of(spark, lines).repartition(6)), 1, buckets=4)
